@@ -102,8 +102,16 @@ def build_log_records(requests: DataFrame, statements: DataFrame, failures: Data
 
 
 def log_lines(records: DataFrame) -> DataFrame:
-    """``channel, log_date, line``: every record to 'app'; errors also to 'error', others to 'access'."""
-    line = F.to_json(F.struct("time", "level", F.col("request_id").alias("requestId"), "message",
-                              F.parse_json(F.col("meta")).alias("meta")))
+    """``channel, log_date, line, log_ts``: every record to 'app'; errors also to 'error', others to 'access'.
+
+    A line is ``{time, level, requestId, message, meta}`` with ``meta`` embedded as the
+    JSON object it already is (its text is spliced in rather than parsed and
+    re-serialised); ``requestId`` and ``meta`` are left out when NULL.
+    """
+    head = F.to_json(F.struct("time", "level", F.col("request_id").alias("requestId"), "message"))
+    with_head = records.withColumn("_head", head)
+    opened = F.col("_head").substr(F.lit(1), F.length("_head") - 1)
+    line = F.when(F.col("meta").isNull(), F.col("_head")) \
+        .otherwise(F.concat(opened, F.lit(',"meta":'), F.col("meta"), F.lit("}")))
     channels = F.array(F.lit("app"), F.when(F.col("level") == "error", "error").otherwise("access"))
-    return records.select(F.explode(channels).alias("channel"), "log_date", line.alias("line"))
+    return with_head.select(F.explode(channels).alias("channel"), "log_date", line.alias("line"), "log_ts")

@@ -46,8 +46,14 @@ def error_log_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_log_files(records: DataFrame, path: str) -> None:
-    """Write records as JSON lines under ``<path>/channel=<c>/log_date=<d>/``; a rerun replaces them."""
-    lg.log_lines(records).write.mode("overwrite").partitionBy("channel", "log_date").text(path)
+    """Write records as JSON lines under ``<path>/channel=<c>/log_date=<d>/``; a rerun replaces them.
+
+    Lines are range-partitioned by (channel, log_date, log_ts) first, so each task
+    writes a contiguous slice: a folder gets about one file per task its slice spans,
+    and a very busy day is still split across tasks.
+    """
+    lines = lg.log_lines(records).repartitionByRange("channel", "log_date", "log_ts")
+    lines.drop("log_ts").write.mode("overwrite").partitionBy("channel", "log_date").text(path)
 
 
 def count_log_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -95,6 +101,8 @@ def ingest_access_records(spark: SparkSession, data_dir: str, out_dir: str | Non
         F.col("request_id").isNull().alias("id_assigned"),
         *[redact_map(F.col(c)).alias(c) if c == "query" else F.col(c) for c in requests.columns if c != "request_id"],
         utc_date_from_millis(F.col("start_time")).alias("day"))
+    # contiguous (day, start) slices per task: few files per day folder, busy days still split
+    prepared = prepared.repartitionByRange("day", "start_time")
     write_snapshot(prepared, f"{out_dir}/requests", partition_by=["day"])
     written = spark.read.parquet(f"{out_dir}/requests")
     w = written.groupBy("day").agg(F.count("*").alias("rows_written"),

@@ -160,7 +160,7 @@ def stream_logs(spark: SparkSession, requests_location: str, statements_location
     requests = open_stream(spark, requests_location, SCHEMAS["requests"], max_files_per_trigger)
     statements = open_stream(spark, statements_location, SCHEMAS["db_statements"], max_files_per_trigger)
     failures = open_stream(spark, failures_location, SCHEMAS["failures"], max_files_per_trigger)
-    lines = lg.log_lines(lg.build_log_records(requests, statements, failures))
+    lines = lg.log_lines(lg.build_log_records(requests, statements, failures)).drop("log_ts")
     writer = lines.writeStream.format("text").partitionBy("channel", "log_date") \
         .option("checkpointLocation", checkpoint).option("path", out_path)
     return _start(writer, available_now, processing_time)
