@@ -23,11 +23,20 @@ def _split(spark, data_dir, name, order, parts, dest):
 
 
 def _feed(files, folder, upto):
+    """Deliver the first ``upto`` files in order; modification times make the arrival order."""
     os.makedirs(folder, exist_ok=True)
-    for f in files[:upto]:
+    for i, f in enumerate(files[:upto]):
         target = os.path.join(folder, os.path.basename(f))
         if not os.path.exists(target):
             shutil.copy(f, target)
+            os.utime(target, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+
+
+def _redeliver(src, folder, name):
+    """Deliver a copy of an earlier file again, after everything else."""
+    target = os.path.join(folder, name)
+    shutil.copy(src, target)
+    os.utime(target, (1_800_000_000, 1_800_000_000))
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +56,7 @@ def test_registration_stream_equals_batch_after_restart(spark, small, scratch):
     _feed(files, feed, 2)
     sj.stream_registrations(spark, feed, users_path, out, ck, max_files_per_trigger=1).awaitTermination()
     _feed(files, feed, 4)
-    shutil.copy(files[1], os.path.join(feed, "replayed-copy.parquet"))  # a redelivered file
+    _redeliver(files[1], feed, "replayed-copy.parquet")
     sj.stream_registrations(spark, feed, users_path, out, ck, max_files_per_trigger=1).awaitTermination()
     got = sj.registration_stream_outcomes(spark, out)
     assert got.count() == got.select("seq").distinct().count()
@@ -66,7 +75,7 @@ def test_login_audit_stream_equals_batch(spark, small, scratch):
     _feed(files, feed, 1)
     sj.stream_login_audit(spark, feed, users, out, ck, max_files_per_trigger=1).awaitTermination()
     _feed(files, feed, 3)
-    shutil.copy(files[0], os.path.join(feed, "replayed-copy.parquet"))
+    _redeliver(files[0], feed, "replayed-copy.parquet")
     sj.stream_login_audit(spark, feed, users, out, ck, max_files_per_trigger=1).awaitTermination()
     got = spark.read.parquet(out)
     want = audit.audit_logins(acc.login_calls(read_table(spark, small, "api_calls")), users)
