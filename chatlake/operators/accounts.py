@@ -82,7 +82,10 @@ def registration_outcomes(calls: DataFrame, users: DataFrame) -> DataFrame:
                  .groupBy("email")
                  .agg(F.max("_stored").alias("_taken"), F.min("seq").alias("_first_seq")))
 
-    decided = checked.join(per_email, on="email", how="left")
+    # only candidates can match; invalid rows (often without an email) skip the shuffle
+    decided = checked.where("_candidate").join(per_email, on="email", how="left").unionByName(
+        checked.where(~F.col("_candidate")).withColumn("_taken", F.lit(None).cast("boolean"))
+        .withColumn("_first_seq", F.lit(None).cast("long")))
     status = (F.when(~F.col("valid"), 400)
               .when(too_long, 500)
               .when(F.col("_taken") | (F.col("seq") != F.col("_first_seq")), 409)

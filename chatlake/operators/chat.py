@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlake.functions.calendar import utc_date
+from chatlake.operators.joins import left_join_nullable
 from chatlake.operators.ordering import running_totals
 
 # Display order of messages within a conversation; trailing columns break ties between
-# distinct rows that share an id, so the order is total.
-MESSAGE_ORDER = ("created_at", "id", "sender_id", "content", "is_edited", "is_deleted", "updated_at")
+# distinct rows that share an id (text compared by a 64-bit hash, which keeps long
+# messages out of the range-partition sample), so the order is total.
+MESSAGE_ORDER = ("created_at", "id", "sender_id", "_content_hash", "is_edited", "is_deleted", "updated_at")
 
 
 def clean_messages(messages: DataFrame) -> DataFrame:
@@ -29,9 +31,13 @@ def _order_cols() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in MESSAGE_ORDER]
 
 
+def _with_content_hash(df: DataFrame) -> DataFrame:
+    return df.withColumn("_content_hash", F.xxhash64("content"))
+
+
 def conversation_timeline(messages: DataFrame) -> DataFrame:
     """Visible messages with their 1-based display position in the conversation."""
-    visible = clean_messages(messages).where(~F.col("is_deleted"))
+    visible = _with_content_hash(clean_messages(messages).where(~F.col("is_deleted")))
     ranked = running_totals(visible, ["conversation_id"], _order_cols(), {"position": F.lit(1)})
     return ranked.select("conversation_id", F.col("id").alias("message_id"), F.col("position").cast("long"),
                          "sender_id", "content", "created_at", "is_edited")
@@ -45,7 +51,9 @@ def current_memberships(members: DataFrame) -> DataFrame:
 
 def unread_counts(members: DataFrame, messages: DataFrame) -> DataFrame:
     """Per membership: visible messages from others after the member's read pointer."""
-    msgs = clean_messages(messages)
+    # the text only tells distinct rows apart here, so it is compared by digest
+    narrow = messages.withColumn("content", F.sha2(F.col("content"), 256))
+    msgs = _with_content_hash(clean_messages(narrow))
     visible = (~F.col("is_deleted")).cast("long")
     ordered = running_totals(msgs, ["conversation_id"], _order_cols(), {"vis_cum": visible},
                              group_totals={"vis_total": "vis_cum"})
@@ -57,7 +65,7 @@ def unread_counts(members: DataFrame, messages: DataFrame) -> DataFrame:
                              F.col("created_at").alias("_p_created"), F.col("vis_cum").alias("_p_cum"))
     pointed = pointed.groupBy("conversation_id", "last_read_message_id") \
         .agg(F.min_by(F.struct("_p_created", "_p_cum"), "_p_cum").alias("_p"))
-    with_ptr = current.join(pointed, ["conversation_id", "last_read_message_id"], "left") \
+    with_ptr = left_join_nullable(current, pointed, ["conversation_id", "last_read_message_id"]) \
         .select("conversation_id", "user_id", F.col("_p._p_created").alias("_p_created"),
                 F.col("_p._p_cum").alias("_p_cum"), F.col("last_read_message_id").alias("_p_id"),
                 F.col("_p").isNotNull().alias("_has_ptr"))
@@ -76,7 +84,8 @@ def unread_counts(members: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def chat_activity_daily(messages: DataFrame) -> DataFrame:
-    msgs = clean_messages(messages)
+    # distinct counts are unchanged by exact repeats, so no row-level de-duplication is needed
+    msgs = messages.withColumn("is_deleted", F.coalesce(F.col("is_deleted"), F.lit(False)))
     return (msgs.groupBy("conversation_id", utc_date(F.col("created_at")).alias("day"))
             .agg(F.count_distinct("id").alias("messages"), F.count_distinct("sender_id").alias("senders"),
                  F.count_distinct(F.when(F.col("is_deleted"), F.col("id"))).alias("deleted")))
@@ -90,8 +99,8 @@ def chat_member_counts(chats: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def user_activity_summary(users: DataFrame, members: DataFrame, messages: DataFrame) -> DataFrame:
-    msgs = clean_messages(messages)
-    sent = msgs.groupBy(F.col("sender_id").alias("user_id")) \
+    # a distinct count and a maximum are unchanged by exact repeats
+    sent = messages.groupBy(F.col("sender_id").alias("user_id")) \
         .agg(F.count_distinct("id").alias("messages_sent"), F.max("created_at").alias("last_message_at"))
     joined_chats = members.groupBy("user_id").agg(F.count_distinct("conversation_id").alias("chats_joined"))
     ids = users.select(F.col("id").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()

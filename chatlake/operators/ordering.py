@@ -12,9 +12,14 @@ the work and may not fit in memory. These helpers instead range-partition the ro
 3. a window over that small table gives, for each slice, the totals of the earlier
    slices of the same group, which are added to the local values.
 
-The order must be a total order within each group (end it with a unique column), so
-the slice a row lands in and its local value are the same on every recomputation.
+The order must be a total order within each group (end it with a unique column).
 Group keys must not be NULL.
+
+The range bounds come from a sample whose rows depend on the arrival order of the
+input, which a shuffle does not fix; both uses of the slices (local windows and
+per-slice totals) must therefore see one materialisation of them. The sliced rows are
+checkpointed reliably to the shared checkpoint folder, which also cuts the lineage so
+a lost executor does not trigger a re-slicing.
 """
 
 from __future__ import annotations
@@ -24,13 +29,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatlake.session import shared_dir
+
 SLICE = "_slice"
 
 
 def _slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column], num_slices: int | None) -> DataFrame:
-    n = num_slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
-    return ranged.withColumn(SLICE, F.spark_partition_id())
+    return ranged.withColumn(SLICE, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
