@@ -122,3 +122,36 @@ def busiest_conversations(messages: DataFrame, top: int = 20) -> DataFrame:
     best = per_conv.orderBy(*order).limit(top)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "conversation_id",
                        "messages", (F.col("messages") / total).alias("share"))
+
+
+def message_moderation_daily(messages: DataFrame) -> DataFrame:
+    """Per conversation and UTC day: distinct messages, how many were edited or deleted, and the shares."""
+    flags = messages.select("conversation_id", "id", utc_date(F.col("created_at")).alias("day"),
+                            F.coalesce("is_edited", F.lit(False)).alias("edited"),
+                            F.coalesce("is_deleted", F.lit(False)).alias("deleted"))
+    daily = flags.groupBy("conversation_id", "day").agg(
+        F.count_distinct("id").alias("messages"),
+        F.count_distinct(F.when(F.col("edited"), F.col("id"))).alias("edited"),
+        F.count_distinct(F.when(F.col("deleted"), F.col("id"))).alias("deleted"))
+    return daily.withColumn("edited_share", F.col("edited") / F.col("messages")) \
+        .withColumn("deleted_share", F.col("deleted") / F.col("messages"))
+
+
+def stale_read_pointers(members: DataFrame, messages: DataFrame) -> DataFrame:
+    """Memberships whose read pointer names a message of another conversation or no message.
+
+    Both are legal in the schema but point at client bugs. ``problem`` is
+    'other_conversation' or 'missing_message'.
+    """
+    pointers = members.select(F.col("id").alias("membership_id"), "conversation_id", "user_id",
+                              "last_read_message_id").where(F.col("last_read_message_id").isNotNull())
+    anywhere = messages.select(F.col("id").alias("last_read_message_id")).distinct() \
+        .withColumn("_exists", F.lit(True))
+    at_home = messages.select(F.col("id").alias("last_read_message_id"), "conversation_id").distinct() \
+        .withColumn("_at_home", F.lit(True))
+    joined = pointers.join(anywhere, "last_read_message_id", "left") \
+        .join(at_home, ["last_read_message_id", "conversation_id"], "left")
+    problem = F.when(F.col("_exists").isNull(), "missing_message") \
+        .when(F.col("_at_home").isNull(), "other_conversation")
+    return joined.select("membership_id", "conversation_id", "user_id", "last_read_message_id",
+                         problem.alias("problem")).where(F.col("problem").isNotNull())

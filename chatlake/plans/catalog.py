@@ -51,6 +51,8 @@ JOBS: dict[str, Job] = {
     "busiest_conversations_top20": chat.busiest_conversations_top20,
     "user_contact_components": chat.user_contact_components,
     "approx_daily_active_senders": chat.approx_daily_active_senders,
+    "message_moderation_daily": chat.message_moderation_daily,
+    "stale_read_pointers": chat.stale_read_pointers,
     # logs
     "redact_query_params": logs.redact_query_params,
     "build_access_log": logs.build_access_log,
@@ -62,6 +64,7 @@ JOBS: dict[str, Job] = {
     "statement_load_per_route": logs.statement_load_per_route,
     "ingest_api_calls": logs.ingest_api_calls,
     "ingest_access_records": logs.ingest_access_records,
+    "statement_orphans_daily": logs.statement_orphans_daily,
     # traffic
     "request_status_daily": traffic.request_status_daily,
     "latency_by_route_daily": traffic.latency_by_route_daily,

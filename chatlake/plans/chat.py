@@ -54,3 +54,14 @@ def approx_daily_active_senders(spark: SparkSession, data_dir: str) -> DataFrame
     messages = read_table(spark, data_dir, "messages")
     return (messages.groupBy(utc_date(F.col("created_at")).alias("day"))
             .agg(approx_distinct(F.col("sender_id")).alias("active_senders")))
+
+
+def message_moderation_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edited and deleted messages per conversation and UTC day, with their shares."""
+    return chat.message_moderation_daily(read_table(spark, data_dir, "messages"))
+
+
+def stale_read_pointers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read pointers that name a message of another conversation or no message at all."""
+    t = read_tables(spark, data_dir, ["chat_members", "messages"])
+    return chat.stale_read_pointers(t["chat_members"], t["messages"])

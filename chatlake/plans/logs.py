@@ -11,6 +11,7 @@ from chatlake.operators import logs as lg
 from chatlake.operators.accounts import calls_for_route
 from chatlake.operators.dedupe import distinct_rows
 from chatlake.operators.traffic import statement_load
+from chatlake.operators.traffic import statement_orphans_daily as statement_orphans
 from chatlake.schemas import ROUTE_FIELDS
 from chatlake.session import new_output_dir
 from chatlake.sources import read_table, read_tables, write_snapshot
@@ -110,3 +111,9 @@ def ingest_access_records(spark: SparkSession, data_dir: str, out_dir: str | Non
     return read_counts.join(w, "day", "left").select(
         "day", "rows_read", F.coalesce("rows_written", F.lit(0)).alias("rows_written"),
         F.coalesce("ids_assigned", F.lit(0)).alias("ids_assigned"))
+
+
+def statement_orphans_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements per UTC day that name no request or a request with no access record."""
+    t = read_tables(spark, data_dir, ["db_statements", "requests"])
+    return statement_orphans(t["db_statements"], t["requests"])
