@@ -11,8 +11,9 @@ with the same outcome each call would have had if the calls had arrived one by o
 
 Rejected calls never block later ones, so they are set aside before the first writer
 per email is chosen. The taken check and the first-writer choice share one hash
-aggregation per email (stored emails and candidate calls unioned, combined map-side),
-joined back to the calls; a hot email is split by AQE's skew join handling.
+aggregation per email (stored emails and candidate calls unioned, combined map-side);
+its result, the one accepted call per free email, is joined back on ``seq``, which is
+unique, so no email - however many calls send it - lands in a single task.
 """
 
 from __future__ import annotations
@@ -81,14 +82,14 @@ def registration_outcomes(calls: DataFrame, users: DataFrame) -> DataFrame:
                                                          F.lit(True).alias("_stored")))
                  .groupBy("email")
                  .agg(F.max("_stored").alias("_taken"), F.min("seq").alias("_first_seq")))
-
-    # only candidates can match; invalid rows (often without an email) skip the shuffle
-    decided = checked.where("_candidate").join(per_email, on="email", how="left").unionByName(
-        checked.where(~F.col("_candidate")).withColumn("_taken", F.lit(None).cast("boolean"))
-        .withColumn("_first_seq", F.lit(None).cast("long")))
+    # the accepted calls, one per free email; joined back on the unique seq, so an email
+    # sent by very many calls never concentrates in one task
+    winners = per_email.where(~F.col("_taken")).select(F.col("_first_seq").alias("seq"),
+                                                       F.lit(True).alias("_wins"))
+    decided = checked.join(winners, on="seq", how="left")
     status = (F.when(~F.col("valid"), 400)
               .when(too_long, 500)
-              .when(F.col("_taken") | (F.col("seq") != F.col("_first_seq")), 409)
+              .when(F.col("_wins").isNull(), 409)
               .otherwise(201))
     message = (F.when(status == 400, VALIDATION_FAILED).when(status == 500, INTERNAL_ERROR)
                .when(status == 409, EMAIL_TAKEN).otherwise(REGISTERED))
