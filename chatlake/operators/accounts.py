@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from chatlake.functions.passwords import Hasher, sha256_hasher
 from chatlake.functions.text import code_point_length
 from chatlake.operators.dedupe import one_row_per
+from chatlake.operators.defaults import apply_defaults
 from chatlake.operators.ordering import running_totals
 from chatlake.operators.validation import VALIDATION_FAILED, with_registration_checks
-from chatlake.schemas import LOGIN_ROUTE, MAX_VARCHAR, ME_ROUTE, REGISTER_ROUTE
+from chatlake.schemas import LOGIN_ROUTE, MAX_VARCHAR, ME_ROUTE, REGISTER_ROUTE, USERS
 
 # Columns of a user that may leave the service; the password hash never does.
 PUBLIC_USER_COLUMNS = ("id", "name", "email", "image_url", "created_at", "updated_at")
@@ -105,22 +106,18 @@ def register_users(calls: DataFrame, users: DataFrame, now: datetime | Column |
     ``id, name, email, password, image_url, created_at, updated_at`` (NULL unless 201).
     Ids and salts are random: stage the result once before using it twice.
     """
-    stamp = now if isinstance(now, Column) else (F.lit(now).cast("timestamp") if now is not None
-                                                  else F.current_timestamp())
     outcomes = registration_outcomes(calls, users)
     accepted = F.col("status") == 201
-    with_ids = outcomes.withColumn("user_id", F.when(accepted, F.expr("uuid()")))
-    hashed = hasher(with_ids.withColumn("_pw", F.when(accepted, F.col("password_trimmed"))), "_pw", "_hash")
-    return hashed.select(
-        "seq", "ts", "status", "message", "user_id",
-        F.col("user_id").alias("id"),
-        F.when(accepted, F.col("name_trimmed")).alias("name"),
-        F.when(accepted, F.col("email")).alias("email"),
-        F.col("_hash").alias("password"),
-        F.lit(None).cast("string").alias("image_url"),
-        F.when(accepted, stamp).alias("created_at"),
-        F.when(accepted, stamp).alias("updated_at"),
-    )
+    hashed = hasher(outcomes.withColumn("_pw", F.when(accepted, F.col("password_trimmed"))), "_pw", "_hash")
+    new_users = apply_defaults(
+        hashed.select("seq", "ts", "status", "message", F.col("name_trimmed").alias("name"), "email",
+                      F.col("_hash").alias("password")),
+        USERS, now, keep=("seq", "ts", "status", "message"))
+    return new_users.select(
+        "seq", "ts", "status", "message",
+        F.when(accepted, F.col("id")).alias("user_id"),
+        *[F.when(accepted, F.col(c)).alias(c) for c in ("id", "name", "email", "password", "image_url",
+                                                         "created_at", "updated_at")])
 
 
 def outcome_counts(outcomes: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.session import shared_dir
+
 
 def _round(edges: DataFrame, labels: DataFrame) -> DataFrame:
     conv_min = edges.join(labels, "user_id").groupBy("conversation_id").agg(F.min("label").alias("conv_label"))
@@ -33,6 +35,7 @@ def _round(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``user_id, component, component_size`` for every user with a membership."""
+    shared_dir(memberships.sparkSession)
     edges = memberships.select("conversation_id", "user_id") \
         .where(F.col("conversation_id").isNotNull() & F.col("user_id").isNotNull()).distinct()
     edges = edges.checkpoint()

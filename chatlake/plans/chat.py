@@ -9,7 +9,6 @@ from chatlake.functions.calendar import utc_date
 from chatlake.operators import chat
 from chatlake.operators.approx import approx_distinct
 from chatlake.operators.graph import connected_components
-from chatlake.session import shared_dir
 from chatlake.sources import read_table, read_tables
 
 
@@ -45,7 +44,6 @@ def busiest_conversations_top20(spark: SparkSession, data_dir: str) -> DataFrame
 
 def user_contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected components of users who share a conversation."""
-    shared_dir(spark)
     return connected_components(read_table(spark, data_dir, "chat_members"))
 
 
