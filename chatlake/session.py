@@ -14,7 +14,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     """Create (or reuse) a session configured the way the jobs expect.
 
     The session time zone is pinned to UTC, AQE is on (partition coalescing and skew
-    join splitting), and the web UI is off. On a cluster, pass the cluster's settings
+    join splitting), stream state lives in RocksDB (the de-duplication state of replayed
+    calls grows with the number of calls), and the web UI is off. On a cluster, pass the cluster's settings
     through ``spark-submit`` instead; the jobs only rely on the time zone being UTC for
     display and on ``spark.checkpoint.dir`` naming a shared folder.
     """
@@ -31,6 +32,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )
 
