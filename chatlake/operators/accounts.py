@@ -178,3 +178,18 @@ def email_case_collisions(users: DataFrame) -> DataFrame:
     folded = emails.withColumn("folded", F.lower("email"))
     groups = folded.groupBy("folded").agg(F.count("*").alias("variants")).where("variants >= 2")
     return folded.join(groups, "folded").select("email", "folded", "variants")
+
+
+def lookup_by_id(keys: DataFrame, users: DataFrame, key_col: str = "id") -> DataFrame:
+    """The public user for each key of ``keys[key_col]``, or one 404 'User not found' row."""
+    return lookup_by_key(keys, users, key_col, "id", [(c, c) for c in PUBLIC_USER_COLUMNS])
+
+
+def lookup_by_email(keys: DataFrame, users: DataFrame, key_col: str = "email",
+                    with_password: bool = False) -> DataFrame:
+    """The users holding exactly each email (case-sensitive), or a 404 row; the password
+    hash is included only when asked for, as the service did for logins."""
+    cols = [(c, c) for c in PUBLIC_USER_COLUMNS if c != "email"]
+    if with_password:
+        cols.append(("password", "password"))
+    return lookup_by_key(keys, users, key_col, "email", cols)

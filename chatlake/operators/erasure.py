@@ -85,3 +85,59 @@ def v3_doomed(keys: DataFrame, chats: DataFrame, messages: DataFrame) -> dict[st
     sent = messages.select(F.col("sender_id").alias("user_id"), F.col("id").alias("message_id")) \
         .join(k, "user_id", "left_semi")
     return {"chats": key_chats, "messages": in_chats.unionByName(sent)}
+
+
+# --- deletes of any current-schema table -----------------------------------------------
+
+FK_MEMBER_CONVERSATION_NAME = "conversation_member_conversation_id_conversations_id_fkey"
+
+
+def blocked_deletes_of(table: str, keys: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """``id, constraint_name`` for each key of ``table`` whose delete a NO ACTION key forbids,
+    directly or through the cascade the delete would start.
+
+    ``table`` is 'users', 'chats', 'messages' or 'chat_members'; ``keys`` has one column
+    ``id``. Memberships are never blocked; a message is blocked by a read pointer on it; a
+    conversation by a membership or by a read pointer on one of its messages; a user as
+    in ``blocked_deletes``.
+    """
+    members, messages = tables["chat_members"], tables["messages"]
+    k = keys.select("id").where(F.col("id").isNotNull()).distinct()
+    present = k.join(tables[table].select("id"), "id", "left_semi")
+    pointers = members.select(F.col("last_read_message_id").alias("_ptr")).where(F.col("_ptr").isNotNull()).distinct()
+    if table == "chat_members":
+        return present.select("id", F.lit(None).cast("string").alias("constraint_name")).where(F.lit(False))
+    if table == "messages":
+        return present.join(pointers.select(F.col("_ptr").alias("id")), "id", "left_semi") \
+            .select("id", F.lit(FK_MEMBER_LAST_READ).alias("constraint_name"))
+    if table == "chats":
+        by_member = present.join(members.select(F.col("conversation_id").alias("id")), "id", "left_semi") \
+            .select("id", F.lit(FK_MEMBER_CONVERSATION_NAME).alias("constraint_name"))
+        pointed = messages.select(F.col("id").alias("_ptr"), F.col("conversation_id").alias("id")) \
+            .join(pointers, "_ptr", "left_semi").select("id")
+        by_pointer = present.join(pointed, "id", "left_semi") \
+            .select("id", F.lit(FK_MEMBER_LAST_READ).alias("constraint_name"))
+        return by_member.unionByName(by_pointer)
+    if table == "users":
+        return blocked_deletes(k.select(F.col("id").alias("user_id")), tables["users"], members, messages) \
+            .select(F.col("user_id").alias("id"), "constraint_name")
+    raise ValueError(f"no delete rules for table {table}")
+
+
+def cascade_delete(table: str, keys: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four current tables after deleting every unblocked key of ``table``.
+
+    Deleting a user or a conversation also removes the messages they cascade to; each
+    key is judged alone against the input snapshot.
+    """
+    blocked = blocked_deletes_of(table, keys, tables).select("id").distinct()
+    doomed = keys.select("id").where(F.col("id").isNotNull()).distinct().join(blocked, "id", "left_anti")
+    out = dict(tables)
+    out[table] = tables[table].join(doomed, "id", "left_anti")
+    if table == "users":
+        out["messages"] = tables["messages"].join(doomed.select(F.col("id").alias("sender_id")), "sender_id",
+                                                  "left_anti")
+    elif table == "chats":
+        out["messages"] = tables["messages"].join(doomed.select(F.col("id").alias("conversation_id")),
+                                                  "conversation_id", "left_anti")
+    return {name: df.select(*tables[name].columns) for name, df in out.items()}

@@ -27,3 +27,20 @@ def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def store_rows(spark: SparkSession, rows: DataFrame, target: str, schema, stage: str, now=None,
+               hidden: tuple[str, ...] = ("password",)) -> DataFrame:
+    """Insert ``rows`` into the table at ``target`` as the database would, and return what
+    was stored, like ``INSERT ... RETURNING`` without the hidden columns.
+
+    Omitted columns get their defaults (random ids, the run time, false flags). The rows
+    are staged once under ``stage`` so generated values are drawn once: the appended rows
+    and the returned rows are the same.
+    """
+    from chatlake.operators.defaults import apply_defaults
+
+    apply_defaults(rows, schema, now).write.mode("overwrite").parquet(stage)
+    staged = spark.read.schema(schema).parquet(stage)
+    append_rows(staged, target)
+    return staged.select(*[f.name for f in schema.fields if f.name not in hidden])

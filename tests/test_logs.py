@@ -4,8 +4,11 @@ import datetime as dt
 import json
 import os
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chatlake.functions.redaction import REDACTED
 from chatlake.operators import logs as lg
 from chatlake.plans.logs import count_log_lines, write_log_files
 from tests.rows import T0, table
@@ -85,3 +88,18 @@ def test_query_log_drops_parameter_values(spark):
     row = lg.build_query_log(s).collect()[0]
     assert row.param_count == 2 and "secret-value" not in str(row)
     assert lg.build_query_log(s).where(F.col("level") == "debug").count() == 1
+
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.dictionaries(st.sampled_from(["Token", "code", "x", "api_key", "apiKey", "SECRET_thing", "page"]),
+                       st.text(max_size=5), max_size=5))
+def test_redaction_law(spark, query):
+    df = table(spark, "requests", [{"request_id": "r", "query": query}])
+    once = lg.redact_query_params(df)
+    twice = lg.redact_query_params(once)
+    q1 = once.collect()[0].query
+    assert q1 == twice.collect()[0].query and set(q1) == set(query)
+    for k, v in query.items():
+        hidden = any(p in k.lower() for p in ("token", "password", "api_key", "code", "secret"))
+        assert q1[k] == (REDACTED if hidden else v)
