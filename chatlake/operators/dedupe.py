@@ -29,6 +29,13 @@ def _canonical(df: DataFrame, name: str, exact_json: bool = False):
     return F.col(name)
 
 
+def row_digest(df: DataFrame, columns: Sequence[str] | None = None):
+    """SHA-256 of the canonical JSON of ``columns`` (all by default): equal exactly when
+    the rows are equal in those columns, whatever a map's stored entry order."""
+    cols = list(columns) if columns is not None else df.columns
+    return F.sha2(F.to_json(F.struct(*[_canonical(df, c, True).alias(c) for c in cols])), 256)
+
+
 def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Rows identical in all columns count once.
 
@@ -46,8 +53,7 @@ def distinct_rows(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame
         rest = [c for c in df.columns if c not in keep]
         cols = [_canonical(df, c).alias(c) for c in keep]
         if rest:
-            digest = F.sha2(F.to_json(F.struct(*[_canonical(df, c, True).alias(c) for c in rest])), 256)
-            cols.append(digest.alias("_rest_digest"))
+            cols.append(row_digest(df, rest).alias("_rest_digest"))
         deduped = df.select(*cols).distinct()
         return deduped.select(*[F.map_from_entries(c).alias(c) if c in map_cols else F.col(c) for c in keep])
     if not map_cols:

@@ -12,8 +12,9 @@ micro-batch, gives the same final output as one uninterrupted run:
 * the registration import runs each micro-batch as a batch job in ``foreachBatch``
   and writes it under its batch id with overwrite, so a replay rewrites the same
   folder; a later batch is checked against every account written by earlier ones;
-* windowed counters keep their counts in state and rewrite their full result each
-  trigger, so late rows are still counted.
+* windowed counters keep their counts in state (no watermark, so late rows are still
+  counted) and write only the counts each trigger changed, under its batch id; readers
+  take the latest value per key.
 
 The ``*_job`` functions take a folder of tables, run the stream until everything
 available has been processed (``availableNow``) and read the written result back.
@@ -33,6 +34,7 @@ from chatlake.functions.passwords import Hasher, sha256_hasher
 from chatlake.operators import accounts as acc
 from chatlake.operators import audit
 from chatlake.operators import logs as lg
+from chatlake.operators.dedupe import row_digest
 from chatlake.schemas import LOGIN_ROUTE, ME_ROUTE, REGISTER_ROUTE, SCHEMAS, USERS
 from chatlake.session import new_output_dir, path_exists
 from chatlake.sources import load_table, table_path
@@ -178,22 +180,33 @@ def stream_logs_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 # --- windowed counters ----------------------------------------------------------------
 
 
-def _overwrite_each_trigger(path: str) -> Callable[[DataFrame, int], None]:
-    def write(result: DataFrame, batch_id: int) -> None:
-        result.write.mode("overwrite").parquet(path)
+def _write_updates(path: str) -> Callable[[DataFrame, int], None]:
+    """Write the rows a trigger changed under ``<path>/batch_id=N``; a replay rewrites them."""
+    def write(updated: DataFrame, batch_id: int) -> None:
+        updated.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
 
+def latest_values(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The current value of each key: its row from the latest trigger that updated it."""
+    updates = spark.read.parquet(path)
+    return updates.groupBy(*keys).agg(*[F.max_by(v, "batch_id").alias(v) for v in values])
+
+
 def stream_login_failure_bursts(spark: SparkSession, calls_location: str, users: DataFrame, out_path: str,
                                 checkpoint: str, max_files_per_trigger: int | None = None,
                                 available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Failed logins per (email, 10-minute window), kept in state so late calls still count."""
+    """Failed logins per (email, 10-minute window), kept in state so late calls still count.
+
+    Each trigger writes only the counts it changed (update mode); ``read_bursts`` takes the
+    latest count of every (email, window).
+    """
     calls = calls_stream(spark, calls_location, LOGIN_ROUTE, max_files_per_trigger)
     audited = audit.audit_logins(calls, users)
     failed = audited.where(F.col("reason").isin("unknown_email", "wrong_password") & ~F.col("shared_email"))
     counts = failed.groupBy("email", F.window("ts", BURST_WINDOW).alias("w")).agg(F.count("*").alias("failures"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_trigger(out_path)) \
+    writer = counts.writeStream.outputMode("update").foreachBatch(_write_updates(out_path)) \
         .option("checkpointLocation", checkpoint)
     return _start(writer, available_now, processing_time)
 
@@ -207,26 +220,36 @@ def login_failure_bursts_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def read_bursts(spark: SparkSession, path: str, min_failures: int = BURST_MIN_FAILURES) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("failures") >= min_failures) \
+    counts = latest_values(spark, path, ["email", "w"], ["failures"])
+    return counts.where(F.col("failures") >= min_failures) \
         .select("email", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "failures")
 
 
 def stream_requests_per_ip_minute(spark: SparkSession, requests_location: str, out_path: str, checkpoint: str,
                                   max_files_per_trigger: int | None = None, available_now: bool = True,
                                   processing_time: str | None = None) -> StreamingQuery:
-    """Requests per (ip, minute); exact repeats dropped in state, late rows still counted."""
+    """Requests per (ip, minute); exact repeats dropped in state, late rows still counted.
+
+    Repeats are recognised by a digest of the whole row, so the de-duplication state holds
+    32-byte keys rather than rows. Each trigger writes only the counts it changed.
+    """
     requests = open_stream(spark, requests_location, SCHEMAS["requests"], max_files_per_trigger)
-    canonical = requests.withColumn("query", F.array_sort(F.map_entries("query")))
-    distinct = canonical.dropDuplicates().where(F.col("ip").isNotNull())
+    keyed = requests.where(F.col("ip").isNotNull()).withColumn("_row", row_digest(requests)) \
+        .select("_row", "ip", "start_time")
+    distinct = keyed.dropDuplicates(["_row"])
     counts = distinct.groupBy("ip", minute_start_from_millis(F.col("start_time")).alias("minute_start")) \
         .agg(F.count("*").alias("n"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_trigger(out_path)) \
+    writer = counts.writeStream.outputMode("update").foreachBatch(_write_updates(out_path)) \
         .option("checkpointLocation", checkpoint)
     return _start(writer, available_now, processing_time)
 
 
+def read_requests_per_ip_minute(spark: SparkSession, path: str) -> DataFrame:
+    return latest_values(spark, path, ["ip", "minute_start"], ["n"])
+
+
 def requests_per_ip_minute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_output_dir(spark, "requests_per_ip_minute")
     stream_requests_per_ip_minute(spark, table_path(data_dir, "requests"), f"{out_dir}/counts",
                                   f"{out_dir}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out_dir}/counts")
+    return read_requests_per_ip_minute(spark, f"{out_dir}/counts")

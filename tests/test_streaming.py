@@ -126,6 +126,23 @@ def test_windowed_counters_count_late_rows(spark, small, scratch):
     sj.stream_requests_per_ip_minute(spark, feed, out, ck, max_files_per_trigger=1).awaitTermination()
     _feed(files, feed, 3)
     sj.stream_requests_per_ip_minute(spark, feed, out, ck, max_files_per_trigger=1).awaitTermination()
-    got = spark.read.parquet(out)
+    got = sj.read_requests_per_ip_minute(spark, out)
     want = requests_per_ip_minute(read_table(spark, small, "requests"))
     assert _rows(got, ["ip", "minute_start", "n"]) == _rows(want, ["ip", "minute_start", "n"])
+
+
+def test_burst_stream_equals_batch_after_restart(spark, small, scratch):
+    files = _split(spark, small, "api_calls", "ts", 3, f"{scratch}/calls")
+    feed, out, ck = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ck"
+    users = read_table(spark, small, "users")
+    _feed(files, feed, 2)
+    sj.stream_login_failure_bursts(spark, feed, users, out, ck, max_files_per_trigger=1).awaitTermination()
+    _feed(files, feed, 3)
+    _redeliver(files[0], feed, "replayed-copy.parquet")
+    sj.stream_login_failure_bursts(spark, feed, users, out, ck, max_files_per_trigger=1).awaitTermination()
+    got = sj.read_bursts(spark, out)
+    audited = audit.audit_logins(acc.login_calls(read_table(spark, small, "api_calls")), users)
+    failed = audited.where(F.col("reason").isin("unknown_email", "wrong_password") & ~F.col("shared_email"))
+    want = failed.groupBy("email", F.window("ts", "10 minutes").alias("w")).agg(F.count("*").alias("failures")) \
+        .where("failures >= 5").select("email", F.col("w.start").alias("window_start"), "failures")
+    assert _rows(got, ["email", "window_start", "failures"]) == _rows(want, ["email", "window_start", "failures"])
