@@ -93,3 +93,34 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], c
     carry = per_slice.withColumn("_carry", F.lag("_last").over(prev_w)).drop("_last")
     joined = local.join(carry, on=[*keys, SLICE], how="inner")
     return joined.withColumn(out, F.coalesce(F.col("_lag"), F.col("_carry"))).drop(SLICE, "_lag", "_carry")
+
+
+def session_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column], time_col: str, gap: int,
+                    out: str = "session", num_slices: int | None = None) -> DataFrame:
+    """Add ``out``: 1, 2, 3, ... numbering the sessions of each group, where a session
+    ends when the next row's ``time_col`` is more than ``gap`` after the previous row's.
+
+    One slicing serves both the predecessor and the running count: within a slice, rows
+    after the first are flagged from their local predecessor; each slice's first row is
+    flagged from the last time of the group's previous slice, taken from the small
+    per-slice table.
+    """
+    sliced = _slices(df, keys, order, num_slices)
+    t = F.col(time_col)
+    w = Window.partitionBy(SLICE, *keys).orderBy(*order)
+    lag = F.lag(time_col).over(w)
+    local = sliced.withColumn("_flag", F.when(lag.isNotNull() & (t - lag > gap), 1).otherwise(0)) \
+        .withColumn("_cum", F.sum("_flag").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    per_slice = local.groupBy(*keys, SLICE).agg(F.min(time_col).alias("_first"), F.max(time_col).alias("_last"),
+                                                F.sum("_flag").alias("_inside"))
+    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
+    carry = F.lag("_last").over(by_slice)
+    starts = per_slice.withColumn("_opens", F.when(carry.isNull() | (F.col("_first") - carry > gap), 1).otherwise(0)) \
+        .withColumn("_slice_total", F.col("_inside") + F.col("_opens"))
+    offsets = starts.withColumn(
+        "_before", F.coalesce(F.sum("_slice_total").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)),
+                              F.lit(0))) \
+        .select(*keys, SLICE, "_before", "_opens")
+    joined = local.join(offsets, on=[*keys, SLICE], how="inner")
+    return joined.withColumn(out, F.col("_before") + F.col("_opens") + F.col("_cum")) \
+        .drop(SLICE, "_flag", "_cum", "_before", "_opens")

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from chatlake.operators.ordering import running_totals, with_previous
+from chatlake.operators.ordering import running_totals, session_numbers, with_previous
 
 
 def _rows(seed=7):
@@ -57,3 +57,23 @@ def test_previous_matches_model(spark):
             want[u] = prev
             prev = t
     assert got == want
+
+
+def test_session_numbers_match_model(spark):
+    rows = _rows(5)
+    df = spark.createDataFrame(rows, "k string, t int, u int, v int")
+    out = session_numbers(df, ["k"], [F.col("t"), F.col("u")], "t", 3, num_slices=16)
+    got = {r.u: r.session for r in out.collect()}
+    want = {}
+    by_key = {}
+    for k, t, u, v in rows:
+        by_key.setdefault(k, []).append((t, u))
+    for items in by_key.values():
+        items.sort()
+        session, prev = 0, None
+        for t, u in items:
+            if prev is None or t - prev > 3:
+                session += 1
+            want[u] = session
+            prev = t
+    assert got == want
