@@ -11,11 +11,13 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
+    """The DuckDB statement of what query ``name`` returns."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def all_reference_sql() -> dict[str, str]:
+def all_statements() -> dict[str, str]:
+    """Every statement, by query name."""
     out = {}
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql"):

@@ -35,6 +35,7 @@ from chatlake.operators import accounts as acc
 from chatlake.operators import audit
 from chatlake.operators import logs as lg
 from chatlake.operators.dedupe import row_digest
+from chatlake.plans.accounts import TOKEN_SECRET
 from chatlake.schemas import LOGIN_ROUTE, ME_ROUTE, REGISTER_ROUTE, SCHEMAS, USERS
 from chatlake.session import new_output_dir, path_exists
 from chatlake.sources import load_table, table_path
@@ -42,8 +43,6 @@ from chatlake.sources.streams import open_stream
 
 USER_COLUMNS = [f.name for f in USERS.fields]
 
-# Secret the recorded session tokens were signed with.
-TOKEN_SECRET = "chat-fixture-secret-7f3a"
 
 # Length of the windows in which failed logins are counted, and the count that makes a burst.
 BURST_WINDOW = "10 minutes"

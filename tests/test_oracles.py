@@ -5,10 +5,10 @@ import os
 import pytest
 
 from chatlake.plans.catalog import JOBS
-from chatlake.plans.sql import all_reference_sql
+from chatlake.plans.sql import all_statements
 from tests.compare import compare, duck_connection
 
-STATEMENTS = all_reference_sql()
+STATEMENTS = all_statements()
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
