@@ -30,10 +30,6 @@ def utc_time_of_day(ts: Column) -> Column:
                            (secs % 60).cast("int"))
 
 
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)
-
-
 def epoch_seconds_floor(ts: Column) -> Column:
     """floor(epoch seconds) of a timestamp, exact for times before 1970 too."""
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000))

@@ -42,8 +42,3 @@ def approx_distinct_ips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_client_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.top_client_ips(_requests(spark, data_dir), share=0.01)
-
-
-def requests_per_ip_minute_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch form of the per-ip, per-minute request counter."""
-    return tr.requests_per_ip_minute(_requests(spark, data_dir))

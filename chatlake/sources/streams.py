@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from chatlake.schemas import SCHEMAS
-from chatlake.sources.tables import table_path
-
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -31,8 +28,3 @@ def open_stream(spark: SparkSession, location: str, schema: T.StructType,
         folder, name = location.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(location)
-
-
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Table ``name`` of a folder of tables, as a stream."""
-    return open_stream(spark, table_path(data_dir, name), SCHEMAS[name], max_files_per_trigger)
