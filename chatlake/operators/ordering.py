@@ -18,12 +18,15 @@ Group keys must not be NULL.
 The range bounds come from a sample whose rows depend on the arrival order of the
 input, which a shuffle does not fix; both uses of the slices (local windows and
 per-slice totals) must therefore see one materialisation of them. The sliced rows are
-checkpointed reliably to the shared checkpoint folder, which also cuts the lineage so
-a lost executor does not trigger a re-slicing.
+written once as Parquet below the shared checkpoint folder and read back: the per-slice
+totals then scan only the key and order columns, and the written table cuts the lineage,
+so a lost executor never triggers a re-slicing. The folders are left for the shared
+folder's retention to remove.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,10 +39,11 @@ SLICE = "_slice"
 
 def _slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column], num_slices: int | None) -> DataFrame:
     spark = df.sparkSession
-    shared_dir(spark)
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
-    return ranged.withColumn(SLICE, F.spark_partition_id()).checkpoint(eager=True)
+    path = f"{shared_dir(spark)}/chatlake-slices/{uuid.uuid4().hex}"
+    ranged.withColumn(SLICE, F.spark_partition_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
