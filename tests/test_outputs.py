@@ -86,3 +86,14 @@ def test_access_log_against_rows(spark, small):
         for k, v in r.query.items():
             hidden = any(p in k.lower() for p in ("token", "password", "api_key", "code", "secret"))
             assert (v == "[REDACTED]") or not hidden
+
+
+def test_app_lines_equal_access_plus_error(spark, small, scratch):
+    path, _ = small
+    counts = logs.write_logs(spark, path, f"{scratch}/logs").collect()
+    by = {}
+    for r in counts:
+        by.setdefault(r.log_date, {})[r.channel] = r.lines
+    assert by
+    for day, ch in by.items():
+        assert ch.get("app", 0) == ch.get("access", 0) + ch.get("error", 0), day
