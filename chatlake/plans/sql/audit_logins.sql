@@ -29,7 +29,7 @@ e AS (
   FROM t
 ),
 acct AS (
-  SELECT email, arg_min(id, id) AS id, arg_min(password, id) AS password, count(DISTINCT id) AS accounts
+  SELECT email, arg_min(id, id) AS id, arg_min_null(password, id) AS password, count(DISTINCT id) AS accounts
   FROM users WHERE email IS NOT NULL GROUP BY email
 ),
 audited AS (

@@ -1,7 +1,7 @@
 -- Visible messages from others after each member's read pointer.
 WITH m AS (SELECT DISTINCT * FROM messages),
 mem AS (
-  SELECT conversation_id, user_id, arg_max(last_read_message_id, (updated_at, id)) AS ptr
+  SELECT conversation_id, user_id, arg_max_null(last_read_message_id, (updated_at, id)) AS ptr
   FROM chat_members GROUP BY conversation_id, user_id
 ),
 p AS (

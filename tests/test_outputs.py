@@ -58,11 +58,11 @@ def test_apply_user_changes_against_statement(spark, small, scratch):
         last AS (
           SELECT user_id,
             bool_or(list_contains(set_columns, 'name')) AS set_name,
-            arg_max(name, (changed_at, change_id)) FILTER (WHERE list_contains(set_columns, 'name')) AS new_name,
+            arg_max_null(name, (changed_at, change_id)) FILTER (WHERE list_contains(set_columns, 'name')) AS new_name,
             bool_or(list_contains(set_columns, 'email')) AS set_email,
-            arg_max(email, (changed_at, change_id)) FILTER (WHERE list_contains(set_columns, 'email')) AS new_email,
+            arg_max_null(email, (changed_at, change_id)) FILTER (WHERE list_contains(set_columns, 'email')) AS new_email,
             bool_or(list_contains(set_columns, 'image_url')) AS set_image,
-            arg_max(image_url, (changed_at, change_id)) FILTER (WHERE list_contains(set_columns, 'image_url'))
+            arg_max_null(image_url, (changed_at, change_id)) FILTER (WHERE list_contains(set_columns, 'image_url'))
               AS new_image
           FROM ch GROUP BY user_id)
         SELECT u.id, CASE WHEN l.set_name THEN l.new_name ELSE u.name END,
