@@ -39,8 +39,10 @@ SLICE = "_slice"
 
 def _slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column], num_slices: int | None) -> DataFrame:
     spark = df.sparkSession
-    n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
+    cols = [*[F.col(k) for k in keys], *order]
+    # without a fixed count, AQE may merge neighbouring ranges of small data; merged
+    # partitions stay contiguous and in order, and the slices are written before use
+    ranged = df.repartitionByRange(num_slices, *cols) if num_slices else df.repartitionByRange(*cols)
     path = f"{shared_dir(spark)}/chatlake-slices/{uuid.uuid4().hex}"
     ranged.withColumn(SLICE, F.spark_partition_id()).write.parquet(path)
     return spark.read.parquet(path)

@@ -49,6 +49,35 @@ BURST_WINDOW = "10 minutes"
 BURST_MIN_FAILURES = 5
 
 
+# Input bytes per state partition when a run-to-completion job sizes a new stream.
+STATE_BYTES_PER_PARTITION = 64 * 1024 * 1024
+
+
+def _input_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hp).getLength())
+
+
+def stream_session(spark: SparkSession, inputs: list[str]) -> SparkSession:
+    """A session for starting a new stream over ``inputs`` with a state partition count
+    that fits them.
+
+    A stream keeps the shuffle partition count it starts with for its whole life (it is
+    its number of state partitions). Small inputs get fewer partitions than the session
+    default - one per 64 MB of input - and large ones keep the default. The returned
+    session shares the SparkContext; only its SQL settings are separate, so the caller's
+    session is not changed.
+    """
+    total = sum(_input_bytes(spark, p) for p in inputs)
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = max(1, min(current, -(-total // STATE_BYTES_PER_PARTITION)))
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    return child
+
+
 def _start(df_writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
     if available_now:
         df_writer = df_writer.trigger(availableNow=True)
@@ -108,8 +137,8 @@ def registration_stream_outcomes(spark: SparkSession, out_dir: str) -> DataFrame
 def register_users_stream_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Registration import as a checkpointed stream over the captured calls."""
     out_dir = out_dir or new_output_dir(spark, "register_users_stream")
-    q = stream_registrations(spark, table_path(data_dir, "api_calls"), table_path(data_dir, "users"), out_dir,
-                             f"{out_dir}/checkpoint")
+    calls, users = table_path(data_dir, "api_calls"), table_path(data_dir, "users")
+    q = stream_registrations(stream_session(spark, [calls, users]), calls, users, out_dir, f"{out_dir}/checkpoint")
     q.awaitTermination()
     return registration_stream_outcomes(spark, out_dir)
 
@@ -137,16 +166,18 @@ def stream_token_audit(spark: SparkSession, calls_location: str, users: DataFram
 
 def stream_login_audit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_output_dir(spark, "stream_login_audit")
-    users = load_table(spark, table_path(data_dir, "users"), USERS)
-    stream_login_audit(spark, table_path(data_dir, "api_calls"), users, f"{out_dir}/outcomes",
+    ss = stream_session(spark, [table_path(data_dir, "api_calls")])
+    users = load_table(ss, table_path(data_dir, "users"), USERS)
+    stream_login_audit(ss, table_path(data_dir, "api_calls"), users, f"{out_dir}/outcomes",
                        f"{out_dir}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out_dir}/outcomes")
 
 
 def stream_token_audit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_output_dir(spark, "stream_token_audit")
-    users = load_table(spark, table_path(data_dir, "users"), USERS)
-    stream_token_audit(spark, table_path(data_dir, "api_calls"), users, f"{out_dir}/outcomes",
+    ss = stream_session(spark, [table_path(data_dir, "api_calls")])
+    users = load_table(ss, table_path(data_dir, "users"), USERS)
+    stream_token_audit(ss, table_path(data_dir, "api_calls"), users, f"{out_dir}/outcomes",
                        f"{out_dir}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out_dir}/outcomes")
 
@@ -169,8 +200,8 @@ def stream_logs(spark: SparkSession, requests_location: str, statements_location
 
 def stream_logs_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_output_dir(spark, "stream_logs")
-    stream_logs(spark, table_path(data_dir, "requests"), table_path(data_dir, "db_statements"),
-                table_path(data_dir, "failures"), f"{out_dir}/logs", f"{out_dir}/checkpoint").awaitTermination()
+    inputs = [table_path(data_dir, n) for n in ("requests", "db_statements", "failures")]
+    stream_logs(stream_session(spark, inputs), *inputs, f"{out_dir}/logs", f"{out_dir}/checkpoint").awaitTermination()
     written = spark.read.text(f"{out_dir}/logs")
     return written.groupBy("channel", F.col("log_date").cast("date").alias("log_date")) \
         .agg(F.count("*").alias("lines"))
@@ -212,8 +243,9 @@ def stream_login_failure_bursts(spark: SparkSession, calls_location: str, users:
 
 def login_failure_bursts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_output_dir(spark, "login_failure_bursts")
-    users = load_table(spark, table_path(data_dir, "users"), USERS)
-    stream_login_failure_bursts(spark, table_path(data_dir, "api_calls"), users, f"{out_dir}/counts",
+    ss = stream_session(spark, [table_path(data_dir, "api_calls")])
+    users = load_table(ss, table_path(data_dir, "users"), USERS)
+    stream_login_failure_bursts(ss, table_path(data_dir, "api_calls"), users, f"{out_dir}/counts",
                                 f"{out_dir}/checkpoint").awaitTermination()
     return read_bursts(spark, f"{out_dir}/counts")
 
@@ -249,6 +281,7 @@ def read_requests_per_ip_minute(spark: SparkSession, path: str) -> DataFrame:
 
 def requests_per_ip_minute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_output_dir(spark, "requests_per_ip_minute")
-    stream_requests_per_ip_minute(spark, table_path(data_dir, "requests"), f"{out_dir}/counts",
+    requests = table_path(data_dir, "requests")
+    stream_requests_per_ip_minute(stream_session(spark, [requests]), requests, f"{out_dir}/counts",
                                   f"{out_dir}/checkpoint").awaitTermination()
     return read_requests_per_ip_minute(spark, f"{out_dir}/counts")

@@ -22,9 +22,10 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, naive_is_local=False):
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
+        if v.tzinfo is not None or naive_is_local:
+            # Spark hands timestamps to Python as naive local times; DuckDB's zoned ones carry their zone
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, decimal.Decimal):
@@ -34,20 +35,20 @@ def _norm(v):
             return "NaN"
         return round(v, 9)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x, naive_is_local)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, naive_is_local) for x in v)
     return v
 
 
-def normalized_rows(rows, columns) -> Counter:
-    return Counter(tuple(_norm(r[c]) for c in columns) for r in rows)
+def normalized_rows(rows, columns, naive_is_local=False) -> Counter:
+    return Counter(tuple(_norm(r[c], naive_is_local) for c in columns) for r in rows)
 
 
 def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> tuple[bool, str]:
     """Compare as multisets of rows over the Spark result's columns."""
     cols = spark_df.columns
-    got = normalized_rows([r.asDict() for r in spark_df.collect()], cols)
+    got = normalized_rows([r.asDict() for r in spark_df.collect()], cols, naive_is_local=True)
     rel = con.sql(sql)
     names = rel.columns
     missing = [c for c in cols if c not in names]
