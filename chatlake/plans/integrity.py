@@ -56,10 +56,12 @@ def integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def ingest_chat_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the four chat tables with schema checks, drop exact repeats, quarantine rows
-    breaking a column rule and write each table once, split by a ``quarantined`` folder.
+    breaking a column rule and write clean tables.
 
-    Kept rows are in ``<out>/<table>/quarantined=false``; quarantined rows, with their
-    ``violations``, in ``quarantined=true``. A rerun overwrites.
+    Each table is de-duplicated and checked once into a staging table (with each distinct
+    row's copy count and violations); the clean table ``<out>/clean/<table>`` (declared
+    columns only) and the quarantine ``<out>/quarantine/<table>`` (with ``violations``)
+    are written from it, and the counts are read from it. A rerun overwrites.
     """
     out_dir = out_dir or new_output_dir(spark, "ingest_chat_snapshot")
     tables = read_tables(spark, data_dir, V4_TABLES)
@@ -69,9 +71,12 @@ def ingest_chat_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None
         counted = df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
         annotated = counted.withColumn("violations", ig.violation_array(spec)) \
             .withColumn("quarantined", F.size("violations") > 0)
-        write_snapshot(annotated, f"{out_dir}/{name}", partition_by=["quarantined"])
-        written = spark.read.parquet(f"{out_dir}/{name}")
-        results.append(written.agg(
+        write_snapshot(annotated, f"{out_dir}/staging/{name}")
+        staged = spark.read.parquet(f"{out_dir}/staging/{name}")
+        write_snapshot(staged.where(~F.col("quarantined")).select(*df.columns), f"{out_dir}/clean/{name}")
+        write_snapshot(staged.where(F.col("quarantined")).select(*df.columns, "violations"),
+                       f"{out_dir}/quarantine/{name}")
+        results.append(staged.agg(
             F.lit(name).alias("table_name"),
             F.sum("copies").cast("long").alias("rows_read"),
             F.count("*").alias("distinct_rows"),
@@ -89,7 +94,8 @@ def find_blocked_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def erase_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bulk erasure of requested accounts; writes new users and messages snapshots."""
+    """Bulk erasure of requested accounts; writes new users and messages snapshots (chats and
+    memberships are unchanged by a user delete and are not copied)."""
     out_dir = out_dir or new_output_dir(spark, "erase_users")
     t = read_tables(spark, data_dir, ["user_changes", "users", "chat_members", "messages"])
     outcomes = er.erase_outcomes(er.delete_keys(t["user_changes"]), t["users"], t["chat_members"], t["messages"])
