@@ -13,6 +13,7 @@ from chatlake.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one job, printing its first rows."""
     parser = argparse.ArgumentParser(prog="chatlake", description="Run a chatlake job over a folder of tables.")
     parser.add_argument("name", nargs="?", help="job name")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet files")

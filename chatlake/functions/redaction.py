@@ -15,6 +15,7 @@ REDACTED = "[REDACTED]"
 
 
 def is_sensitive_key(key: Column, parts: Sequence[str] = SENSITIVE_KEY_PARTS) -> Column:
+    """True when the lower-cased key contains any of the sensitive parts."""
     lowered = F.lower(key)
     cond = F.lit(False)
     for part in parts:

@@ -45,8 +45,10 @@ def code_point_length(col: Column) -> Column:
 
 
 def is_valid_email(col: Column) -> Column:
+    """True when the text matches the account email rule."""
     return col.rlike(EMAIL_PATTERN)
 
 
 def is_strong_password(col: Column) -> Column:
+    """True when the text meets the password strength rule."""
     return col.rlike(PASSWORD_PATTERN)

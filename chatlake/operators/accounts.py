@@ -52,18 +52,22 @@ def calls_for_route(api_calls: DataFrame, route: str) -> DataFrame:
 
 
 def register_calls(api_calls: DataFrame) -> DataFrame:
+    """Captured registration calls, one row per ``seq``."""
     return calls_for_route(api_calls, REGISTER_ROUTE)
 
 
 def login_calls(api_calls: DataFrame) -> DataFrame:
+    """Captured login calls, one row per ``seq``."""
     return calls_for_route(api_calls, LOGIN_ROUTE)
 
 
 def me_calls(api_calls: DataFrame) -> DataFrame:
+    """Captured current-user calls, one row per ``seq``."""
     return calls_for_route(api_calls, ME_ROUTE)
 
 
 def stored_emails(users: DataFrame) -> DataFrame:
+    """Every non-NULL stored email (repeats kept; callers aggregate)."""
     return users.select("email").where(F.col("email").isNotNull())
 
 

@@ -85,6 +85,7 @@ def unread_counts(members: DataFrame, messages: DataFrame) -> DataFrame:
 
 def chat_activity_daily(messages: DataFrame) -> DataFrame:
     # distinct counts are unchanged by exact repeats, so no row-level de-duplication is needed
+    """Per conversation and UTC day: distinct messages, distinct senders, deleted messages."""
     msgs = messages.withColumn("is_deleted", F.coalesce(F.col("is_deleted"), F.lit(False)))
     return (msgs.groupBy("conversation_id", utc_date(F.col("created_at")).alias("day"))
             .agg(F.count_distinct("id").alias("messages"), F.count_distinct("sender_id").alias("senders"),
@@ -92,6 +93,7 @@ def chat_activity_daily(messages: DataFrame) -> DataFrame:
 
 
 def chat_member_counts(chats: DataFrame, members: DataFrame) -> DataFrame:
+    """Every conversation with its type and number of distinct members (0 when none)."""
     counts = members.groupBy("conversation_id").agg(F.count_distinct("user_id").alias("members"))
     conv = chats.select(F.col("id").alias("conversation_id"), "type").distinct()
     return conv.join(counts, "conversation_id", "left") \
@@ -100,6 +102,7 @@ def chat_member_counts(chats: DataFrame, members: DataFrame) -> DataFrame:
 
 def user_activity_summary(users: DataFrame, members: DataFrame, messages: DataFrame) -> DataFrame:
     # a distinct count and a maximum are unchanged by exact repeats
+    """Per account: messages sent, conversations joined, time of the last message."""
     sent = messages.groupBy(F.col("sender_id").alias("user_id")) \
         .agg(F.count_distinct("id").alias("messages_sent"), F.max("created_at").alias("last_message_at"))
     joined_chats = members.groupBy("user_id").agg(F.count_distinct("conversation_id").alias("chats_joined"))

@@ -20,6 +20,7 @@ TIME_DEFAULTS = ("created_at", "updated_at")
 
 
 def default_for(name: str, dtype: T.DataType, stamp: Column) -> Column:
+    """The insert default of one column."""
     if name == "id":
         return F.expr("uuid()")
     if name in TIME_DEFAULTS:

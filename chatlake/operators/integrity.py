@@ -47,6 +47,7 @@ def column_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def check_columns(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
+    """Column violations of several tables, one spec per table."""
     parts = [column_violations(tables[name], spec) for name, spec in specs.items()]
     return _union(parts)
 
@@ -63,6 +64,7 @@ def duplicate_keys(df: DataFrame, key: UniqueKey) -> DataFrame:
 
 
 def find_duplicate_keys(tables: Mapping[str, DataFrame], keys: Iterable[UniqueKey]) -> DataFrame:
+    """Duplicate key values under each of ``keys``."""
     return _union([duplicate_keys(tables[k.table], k) for k in keys])
 
 
@@ -76,6 +78,7 @@ def orphans(child: DataFrame, parent: DataFrame, fk: ForeignKey, child_id: str =
 
 
 def find_orphans(tables: Mapping[str, DataFrame], fks: Iterable[ForeignKey]) -> DataFrame:
+    """Orphaned child rows under each of ``fks``."""
     return _union([orphans(tables[fk.child], tables[fk.parent], fk) for fk in fks])
 
 

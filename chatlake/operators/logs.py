@@ -23,6 +23,7 @@ RECORD_COLUMNS = ["log_ts", "log_date", "time", "level", "request_id", "message"
 
 
 def redact_query_params(requests: DataFrame) -> DataFrame:
+    """``request_id, query`` with sensitive query values masked."""
     return requests.select("request_id", redact_map(F.col("query")).alias("query"))
 
 
@@ -73,6 +74,7 @@ def _envelope(df: DataFrame, log_ts, level, request_id, message, meta) -> DataFr
 
 
 def access_records(requests: DataFrame) -> DataFrame:
+    """Access records in the log envelope; meta holds the access fields."""
     a = build_access_log(requests)
     meta = F.to_json(F.struct(
         F.col("request_id").alias("requestId"), "method", "path", "query",
@@ -84,6 +86,7 @@ def access_records(requests: DataFrame) -> DataFrame:
 
 
 def query_records(statements: DataFrame) -> DataFrame:
+    """Statement records in the log envelope; meta holds the text and parameter count."""
     q = build_query_log(statements)
     meta = F.to_json(F.struct("query", F.col("param_count").alias("paramCount")))
     return _envelope(q, F.col("ts"), F.col("level"), F.col("request_id"), F.col("message"), meta)

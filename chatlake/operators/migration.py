@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 
 def migrate_conversations(chats_v3: DataFrame) -> DataFrame:
+    """v3 conversations as unnamed 'direct' v4 conversations."""
     return chats_v3.select("id", F.lit("direct").alias("type"), F.lit(None).cast("string").alias("name"),
                            "created_at", "updated_at")
 
 
 def migrate_messages(messages_v3: DataFrame) -> DataFrame:
+    """v3 messages as v4 messages, read flag dropped, edit and delete flags false."""
     return messages_v3.select("id", "conversation_id", "sender_id", "content", F.lit(False).alias("is_edited"),
                               F.lit(False).alias("is_deleted"), "created_at", "updated_at")
 

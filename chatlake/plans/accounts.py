@@ -72,31 +72,38 @@ def daily_signups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed account rule of each registration call."""
     return _validate_registrations(acc.register_calls(read_table(spark, data_dir, "api_calls")))
 
 
 def validate_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed email and password rule of each login call."""
     return _validate_logins(acc.login_calls(read_table(spark, data_dir, "api_calls")))
 
 
 def hash_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A salted hash of each registration call's trimmed password."""
     return acc.hash_credentials(acc.register_calls(read_table(spark, data_dir, "api_calls")))
 
 
 def split_email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate registration emails and whether a stored account holds each."""
     t = read_tables(spark, data_dir, ["api_calls", "users"])
     return acc.split_email_conflicts(acc.register_calls(t["api_calls"]), t["users"])
 
 
 def first_writer_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival rank of each registration call among calls with its exact email."""
     return acc.first_writer_wins(acc.register_calls(read_table(spark, data_dir, "api_calls")))
 
 
 def export_public_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every users row through the public column allow-list."""
     return acc.public_users(read_table(spark, data_dir, "users"))
 
 
 def email_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored emails that differ from another only in letter case."""
     return acc.email_case_collisions(read_table(spark, data_dir, "users"))
 
 
@@ -121,6 +128,7 @@ def lookup_users_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome and reason the service gives each recorded login call."""
     t = read_tables(spark, data_dir, ["api_calls", "users"])
     out = audit.audit_logins(acc.login_calls(t["api_calls"]), t["users"])
     return out.select("seq", "status", "message", "reason", "user_id")
@@ -134,12 +142,14 @@ def login_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_tokens(spark: SparkSession, data_dir: str, secret: str = TOKEN_SECRET) -> DataFrame:
+    """The outcome and reason of each recorded current-user call, as of its own time."""
     t = read_tables(spark, data_dir, ["api_calls", "users"])
     out = audit.audit_tokens(acc.me_calls(t["api_calls"]), t["users"], secret)
     return out.select("seq", "status", "message", "reason", "user_id")
 
 
 def token_outcome_counts(spark: SparkSession, data_dir: str, secret: str = TOKEN_SECRET) -> DataFrame:
+    """Current-user calls per outcome reason."""
     t = read_tables(spark, data_dir, ["api_calls", "users"])
     out = audit.audit_tokens(acc.me_calls(t["api_calls"]), t["users"], secret)
     return out.groupBy("reason", "status").agg(F.count("*").alias("n"))

@@ -29,16 +29,19 @@ def chat_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type and distinct member count of every conversation."""
     t = read_tables(spark, data_dir, ["chats", "chat_members"])
     return chat.chat_member_counts(t["chats"], t["chat_members"])
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages sent, conversations joined and last message time per account."""
     t = read_tables(spark, data_dir, ["users", "chat_members", "messages"])
     return chat.user_activity_summary(t["users"], t["chat_members"], t["messages"])
 
 
 def busiest_conversations_top20(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty conversations with the most messages and their share."""
     return chat.busiest_conversations(read_table(spark, data_dir, "messages"), top=20)
 
 

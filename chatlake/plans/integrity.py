@@ -89,6 +89,7 @@ def ingest_chat_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def find_blocked_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Constraints forbidding each requested account deletion."""
     t = read_tables(spark, data_dir, ["user_changes", "users", "chat_members", "messages"])
     return er.blocked_deletes(er.delete_keys(t["user_changes"]), t["users"], t["chat_members"], t["messages"])
 
@@ -144,4 +145,5 @@ def find_duplicate_pairs_v3(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_orphans_v3(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schema-v3 rows naming a missing user or conversation."""
     return ig.find_orphans(read_tables(spark, data_dir, ["chats_v3", "messages_v3", "users"]), V3_FOREIGN_KEYS)

@@ -20,27 +20,33 @@ LOG_SOURCES = ["requests", "db_statements", "failures"]
 
 
 def redact_query_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded query parameters with sensitive values masked."""
     return lg.redact_query_params(read_table(spark, data_dir, "requests"))
 
 
 def build_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The info-level access record of each recorded request."""
     return lg.build_access_log(read_table(spark, data_dir, "requests"))
 
 
 def build_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The debug-level record of each issued statement."""
     return lg.build_query_log(read_table(spark, data_dir, "db_statements"))
 
 
 def classify_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Public status, message and detail of each handler failure."""
     return lg.classify_errors(read_table(spark, data_dir, "failures"))
 
 
 def build_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access, statement and error records in one log envelope."""
     t = read_tables(spark, data_dir, LOG_SOURCES)
     return lg.build_log_records(t["requests"], t["db_statements"], t["failures"])
 
 
 def error_log_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handler failures per UTC day, public status and error-log flag."""
     failures = read_table(spark, data_dir, "failures")
     classified = lg.classify_errors(failures).withColumn("day", utc_date_from_millis(F.col("timestamp")))
     return classified.groupBy("day", "status", "log_error").agg(F.count("*").alias("n"))
@@ -73,6 +79,7 @@ def write_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def statement_load_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements and distinct requests per request route and statement text."""
     t = read_tables(spark, data_dir, ["db_statements", "requests"])
     return statement_load(t["db_statements"], t["requests"])
 

@@ -13,14 +13,17 @@ from chatlake.sources import read_table, read_tables, write_snapshot
 
 
 def migrate_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """v3 conversations rewritten as v4 conversations."""
     return mg.migrate_conversations(read_table(spark, data_dir, "chats_v3"))
 
 
 def migrate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """v3 messages rewritten as v4 messages."""
     return mg.migrate_messages(read_table(spark, data_dir, "messages_v3"))
 
 
 def migrate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """v4 memberships built from v3 pairs, with backfilled read pointers."""
     t = read_tables(spark, data_dir, ["chats_v3", "messages_v3"])
     return mg.migrate_members(t["chats_v3"], t["messages_v3"])
 

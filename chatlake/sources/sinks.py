@@ -23,6 +23,7 @@ def append_rows(df: DataFrame, path: str) -> None:
 
 
 def read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a Parquet table, with a schema when one is given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -62,4 +62,5 @@ def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dic
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of a folder of tables, read with its declared schema."""
     return load_table(spark, table_path(data_dir, name), SCHEMAS[name])

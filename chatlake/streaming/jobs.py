@@ -124,6 +124,7 @@ def stream_registrations(spark: SparkSession, calls_location: str, users_path: s
                          max_files_per_trigger: int | None = None, available_now: bool = True,
                          processing_time: str | None = None, now: datetime | None = None,
                          hasher: Hasher = sha256_hasher) -> StreamingQuery:
+    """Start the registration import as a stream over the captured calls at ``calls_location``."""
     calls = calls_stream(spark, calls_location, REGISTER_ROUTE, max_files_per_trigger)
     writer = calls.writeStream.foreachBatch(registration_batch(users_path, out_dir, now, hasher)) \
         .option("checkpointLocation", checkpoint)
@@ -131,6 +132,7 @@ def stream_registrations(spark: SparkSession, calls_location: str, users_path: s
 
 
 def registration_stream_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every outcome the registration stream has written."""
     return spark.read.parquet(f"{out_dir}/outcomes").select("seq", "status", "message", "user_id")
 
 
@@ -149,6 +151,7 @@ def register_users_stream_job(spark: SparkSession, data_dir: str, out_dir: str |
 def stream_login_audit(spark: SparkSession, calls_location: str, users: DataFrame, out_path: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
                        processing_time: str | None = None) -> StreamingQuery:
+    """Start the login audit as a stream appending outcomes to ``out_path``."""
     calls = calls_stream(spark, calls_location, LOGIN_ROUTE, max_files_per_trigger)
     out = audit.audit_logins(calls, users).select("seq", "status", "message", "reason", "user_id")
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out_path)
@@ -158,6 +161,7 @@ def stream_login_audit(spark: SparkSession, calls_location: str, users: DataFram
 def stream_token_audit(spark: SparkSession, calls_location: str, users: DataFrame, out_path: str, checkpoint: str,
                        secret: str = TOKEN_SECRET, max_files_per_trigger: int | None = None,
                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start the token audit as a stream appending outcomes to ``out_path``."""
     calls = calls_stream(spark, calls_location, ME_ROUTE, max_files_per_trigger)
     out = audit.audit_tokens(calls, users, secret).select("seq", "status", "message", "reason", "user_id")
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out_path)
@@ -165,6 +169,7 @@ def stream_token_audit(spark: SparkSession, calls_location: str, users: DataFram
 
 
 def stream_login_audit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the login audit stream over a folder of tables to completion; read its outcomes."""
     out_dir = out_dir or new_output_dir(spark, "stream_login_audit")
     ss = stream_session(spark, [table_path(data_dir, "api_calls")])
     users = load_table(ss, table_path(data_dir, "users"), USERS)
@@ -174,6 +179,7 @@ def stream_login_audit_job(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def stream_token_audit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the token audit stream over a folder of tables to completion; read its outcomes."""
     out_dir = out_dir or new_output_dir(spark, "stream_token_audit")
     ss = stream_session(spark, [table_path(data_dir, "api_calls")])
     users = load_table(ss, table_path(data_dir, "users"), USERS)
@@ -199,6 +205,7 @@ def stream_logs(spark: SparkSession, requests_location: str, statements_location
 
 
 def stream_logs_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the log ETL stream to completion; lines per channel and UTC date, read back from the files."""
     out_dir = out_dir or new_output_dir(spark, "stream_logs")
     inputs = [table_path(data_dir, n) for n in ("requests", "db_statements", "failures")]
     stream_logs(stream_session(spark, inputs), *inputs, f"{out_dir}/logs", f"{out_dir}/checkpoint").awaitTermination()
@@ -242,6 +249,7 @@ def stream_login_failure_bursts(spark: SparkSession, calls_location: str, users:
 
 
 def login_failure_bursts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the failed-login window counter to completion; emails with a burst."""
     out_dir = out_dir or new_output_dir(spark, "login_failure_bursts")
     ss = stream_session(spark, [table_path(data_dir, "api_calls")])
     users = load_table(ss, table_path(data_dir, "users"), USERS)
@@ -251,6 +259,7 @@ def login_failure_bursts_job(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def read_bursts(spark: SparkSession, path: str, min_failures: int = BURST_MIN_FAILURES) -> DataFrame:
+    """(email, window) pairs whose latest failure count reaches ``min_failures``."""
     counts = latest_values(spark, path, ["email", "w"], ["failures"])
     return counts.where(F.col("failures") >= min_failures) \
         .select("email", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "failures")
@@ -276,10 +285,12 @@ def stream_requests_per_ip_minute(spark: SparkSession, requests_location: str, o
 
 
 def read_requests_per_ip_minute(spark: SparkSession, path: str) -> DataFrame:
+    """The latest request count of every (ip, minute)."""
     return latest_values(spark, path, ["ip", "minute_start"], ["n"])
 
 
 def requests_per_ip_minute_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the per-ip, per-minute request counter to completion; read the counts."""
     out_dir = out_dir or new_output_dir(spark, "requests_per_ip_minute")
     requests = table_path(data_dir, "requests")
     stream_requests_per_ip_minute(stream_session(spark, [requests]), requests, f"{out_dir}/counts",
