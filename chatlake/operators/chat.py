@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlake.functions.calendar import utc_date
-from chatlake.operators.joins import left_join_nullable
+from chatlake.operators.joins import left_join_nullable, lookup_join
 from chatlake.operators.ordering import running_totals
 
 # Display order of messages within a conversation; trailing columns break ties between
@@ -73,7 +73,8 @@ def unread_counts(members: DataFrame, messages: DataFrame) -> DataFrame:
     own = msgs.where(~F.col("is_deleted")).select("conversation_id", F.col("sender_id").alias("user_id"),
                                                   "created_at", "id")
     after_ptr = ~F.col("_has_ptr") | (F.struct("created_at", "id") > F.struct("_p_created", "_p_id"))
-    own_after = with_ptr.join(own, ["conversation_id", "user_id"]).where(after_ptr) \
+    # one pointer row per membership; the busiest (conversation, sender) pairs join map-side
+    own_after = lookup_join(own, with_ptr, ["conversation_id", "user_id"], "inner", hot_keys=256).where(after_ptr) \
         .groupBy("conversation_id", "user_id").agg(F.count("*").alias("_own_after"))
 
     joined = with_ptr.join(conv_totals, "conversation_id", "left").join(own_after, ["conversation_id", "user_id"],
