@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chatlake.functions.calendar import utc_date
 from chatlake.operators.joins import left_join_nullable, lookup_join
 from chatlake.operators.ordering import running_totals
+from chatlake.operators.traffic import exact_percentiles
 
 # Display order of messages within a conversation; trailing columns break ties between
 # distinct rows that share an id (text compared by a 64-bit hash, which keeps long
@@ -159,3 +160,29 @@ def stale_read_pointers(members: DataFrame, messages: DataFrame) -> DataFrame:
         .when(F.col("_at_home").isNull(), "other_conversation")
     return joined.select("membership_id", "conversation_id", "user_id", "last_read_message_id",
                          problem.alias("problem")).where(F.col("problem").isNotNull())
+
+
+def first_message_delay_daily(users: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per UTC day of account creation: accounts created, how many have sent a message,
+    the exact nearest-rank median and 90th percentile of minutes from creation to the
+    first message, and how many first messages predate their account (a data fault).
+
+    Per account and per sender, the earliest times are partial aggregations; the
+    percentiles come from a (day, minutes) histogram, never from a day's raw values.
+    """
+    accounts = users.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("user_id")) \
+        .agg(F.min("created_at").alias("created_at"))
+    firsts = messages.groupBy(F.col("sender_id").alias("user_id")).agg(F.min("created_at").alias("first_at"))
+    joined = accounts.join(firsts, "user_id", "left") \
+        .withColumn("day", utc_date(F.col("created_at"))) \
+        .withColumn("delay_minutes",
+                    F.floor((F.unix_micros("first_at") - F.unix_micros("created_at")) / F.lit(60_000_000)))
+    counts = joined.groupBy("day").agg(
+        F.count("*").alias("accounts"),
+        F.count("first_at").alias("senders"),
+        F.count_if(F.col("delay_minutes") < 0).alias("before_signup"))
+    delays = joined.where(F.col("delay_minutes") >= 0).select("day", "delay_minutes")
+    pct = exact_percentiles(delays, ["day"], "delay_minutes", {"p50_delay_minutes": 0.5, "p90_delay_minutes": 0.9}) \
+        .select("day", "p50_delay_minutes", "p90_delay_minutes")
+    return counts.join(pct, "day", "left").select("day", "accounts", "senders", "p50_delay_minutes",
+                                                  "p90_delay_minutes", "before_signup")

@@ -53,6 +53,7 @@ JOBS: dict[str, Job] = {
     "approx_daily_active_senders": chat.approx_daily_active_senders,
     "message_moderation_daily": chat.message_moderation_daily,
     "stale_read_pointers": chat.stale_read_pointers,
+    "first_message_delay_daily": chat.first_message_delay_daily,
     # logs
     "redact_query_params": logs.redact_query_params,
     "build_access_log": logs.build_access_log,

@@ -66,3 +66,9 @@ def stale_read_pointers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read pointers that name a message of another conversation or no message at all."""
     t = read_tables(spark, data_dir, ["chat_members", "messages"])
     return chat.stale_read_pointers(t["chat_members"], t["messages"])
+
+
+def first_message_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts per UTC creation day, how many have written, and how long they took to start."""
+    t = read_tables(spark, data_dir, ["users", "messages"])
+    return chat.first_message_delay_daily(t["users"], t["messages"])
