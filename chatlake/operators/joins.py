@@ -45,8 +45,8 @@ def lookup_join(big: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     and a per-task top-k, a table of at most ``hot_keys`` rows; their lookup rows (at
     most one per key, so at most ``hot_keys`` rows) are broadcast, and the rows of
     ``big`` carrying them are joined map-side where they already are. All other rows
-    take the ordinary shuffle join. ``how`` is 'inner' or 'left'; NULL keys must have
-    been set aside (see ``left_join_nullable``).
+    take the ordinary shuffle join. ``how`` is 'inner', 'left', 'left_semi' or
+    'left_anti'; NULL keys must have been set aside (see ``left_join_nullable``).
     """
     keys = list(keys)
     counts = big.groupBy(*keys).agg(F.count("*").alias("_rows"))

@@ -39,3 +39,12 @@ def test_left_join_nullable_equals_plain_left_join(spark):
     for hot in (0, 4):
         got = left_join_nullable(big, lookup, ["key"], hot_keys=hot)
         assert _rows(got) == _rows(big.join(lookup, "key", "left"))
+
+
+def test_lookup_semi_and_anti_equal_plain(spark):
+    big, lookup = _frames(spark)
+    keyed = big.where(F.col("key").isNotNull())
+    for how in ("left_semi", "left_anti"):
+        got = sorted(tuple(r) for r in lookup_join(keyed, lookup, ["key"], how, hot_keys=4).collect())
+        want = sorted(tuple(r) for r in keyed.join(lookup, "key", how).collect())
+        assert got == want
