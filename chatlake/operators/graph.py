@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.operators.joins import lookup_join
 from chatlake.session import shared_dir
 
 
@@ -50,4 +51,6 @@ def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataF
     else:
         raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-    return labels.join(sizes, "label").select("user_id", F.col("label").alias("component"), "component_size")
+    # a giant component's label is carried by most users: frequent labels join map-side
+    sized = lookup_join(labels, sizes, ["label"], "inner", hot_keys=256)
+    return sized.select("user_id", F.col("label").alias("component"), "component_size")
