@@ -48,7 +48,9 @@ def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_registration_stream_equals_batch_after_restart(spark, small, scratch):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_registration_stream_equals_batch_after_restart(spark, data_root, which, scratch):
+    small = os.path.join(data_root, which)
     files = _split(spark, small, "api_calls", "seq", 4, f"{scratch}/calls")
     feed = f"{scratch}/feed"
     out, ck = f"{scratch}/out", f"{scratch}/ck"

@@ -46,7 +46,7 @@ def _reason(token, ts_seconds, user_ids, secret=TOKEN_SECRET):
     return "ok"
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1", "odd"])
 def test_token_audit_matches_model(spark, data_root, which):
     path = os.path.join(data_root, which)
     if not os.path.isdir(path):
