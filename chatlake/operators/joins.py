@@ -50,7 +50,10 @@ def lookup_join(big: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     """
     keys = list(keys)
     counts = big.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(counts.orderBy(F.col("_rows").desc()).limit(hot_keys).select(*keys))
+    # a total order (count, then key) makes the hot set the same in both branches below,
+    # even if it is recomputed
+    top = counts.orderBy(F.col("_rows").desc(), *[F.col(k).asc() for k in keys]).limit(hot_keys)
+    hot = F.broadcast(top.select(*keys))
     hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
     joined_hot = big.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
     joined_cold = big.join(hot, keys, "left_anti").join(lookup, keys, how)
