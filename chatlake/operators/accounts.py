@@ -82,9 +82,12 @@ def registration_outcomes(calls: DataFrame, users: DataFrame) -> DataFrame:
     checked = checked.withColumn("_candidate", F.col("valid") & ~too_long)
 
     candidates = checked.where("_candidate").select("email", "seq")
+    # only stored emails that some candidate sends matter; for a small batch (a stream's
+    # micro-batch) the candidate emails are small and the filter runs map-side on users
+    taken = stored_emails(users).join(candidates.select("email").distinct(), "email", "left_semi")
     per_email = (candidates.select("email", "seq", F.lit(False).alias("_stored"))
-                 .unionByName(stored_emails(users).select("email", F.lit(None).cast("long").alias("seq"),
-                                                         F.lit(True).alias("_stored")))
+                 .unionByName(taken.select("email", F.lit(None).cast("long").alias("seq"),
+                                           F.lit(True).alias("_stored")))
                  .groupBy("email")
                  .agg(F.max("_stored").alias("_taken"), F.min("seq").alias("_first_seq")))
     # the accepted calls, one per free email; joined back on the unique seq, so an email
