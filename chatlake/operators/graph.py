@@ -1,18 +1,14 @@
-"""Connected components of the contact graph: users linked by a shared conversation.
+"""Connected components of a graph given as an edge list.
 
-The graph is kept bipartite (user - conversation edges, one per membership) instead of
-expanding each conversation into all pairs of its members, which would be quadratic in
-the size of the biggest chat. Labels propagate by minimum:
+Every vertex carries a label, at first its own id; labels only get smaller until each equals
+the smallest id in its component. In a round, a vertex learns the smallest label of the labels
+of its neighbours. It takes it itself and also gives it to the vertex that its current label
+names, so that whole groups move together; following labels of labels shortens chains. Chains of
+thousands of vertices settle in a few rounds, and rounds go on until nothing changes.
 
-1. each conversation takes the smallest label among its members (a grouped min,
-   combined map-side, so a huge chat is cheap);
-2. each user takes the smallest label among its conversations and itself;
-3. pointer jumping: each user takes the label of its label, which shortens chains.
-
-A label is always a user of the same component and never grows, and the smallest user
-of a component keeps its own id, so at the fixed point every user is labelled with the
-smallest user id it can reach. Each round's labels are checkpointed to the shared
-checkpoint folder, which cuts the lineage and survives lost executors.
+Offers are grouped minima, combined before the shuffle, so a vertex with very many edges is
+cheap. Each round's labels are checkpointed to the shared folder, which cuts the lineage and
+survives lost executors.
 """
 
 from __future__ import annotations
@@ -20,37 +16,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.operators.joins import lookup_join
 from chatlake.session import shared_dir
 
 
 def _round(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    conv_min = edges.join(labels, "user_id").groupBy("conversation_id").agg(F.min("label").alias("conv_label"))
-    offered = edges.join(conv_min, "conversation_id").groupBy("user_id").agg(F.min("conv_label").alias("offer"))
-    step = labels.join(offered, "user_id", "left") \
-        .select("user_id", F.least("label", F.coalesce("offer", "label")).alias("label"))
-    parent = step.select(F.col("user_id").alias("label"), F.col("label").alias("grand"))
-    return step.join(parent, "label", "left") \
-        .select("user_id", F.least("label", F.coalesce("grand", "label")).alias("label"))
-
-
-def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``user_id, component, component_size`` for every user with a membership."""
-    shared_dir(memberships.sparkSession)
-    edges = memberships.select("conversation_id", "user_id") \
-        .where(F.col("conversation_id").isNotNull() & F.col("user_id").isNotNull()).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select("user_id").distinct().withColumn("label", F.col("user_id")).checkpoint()
-    for _ in range(max_rounds):
-        new = _round(edges, labels).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "user_id") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-    # a giant component's label is carried by most users: frequent labels join map-side
-    sized = lookup_join(labels, sizes, ["label"], "inner", hot_keys=256)
-    return sized.select("user_id", F.col("label").alias("component"), "component_size")
+    parents = labels.select(F.col("node").alias("label"), F.col("label").alias("top"))
+    climbed = labels.join(parents, "label")
+    offers = edges.join(climbed.select(F.col("node").alias("b"), "top"), "b") \
+        .groupBy(F.col("a").alias("node")).agg(F.min("top").alias("offer"))
+    known = climbed.join(offers, "node").select("node", "label", F.least("top", "offer").alias("best"))
+    given = known.select("node", F.col("best").alias("label")) \
+        .unionByName(known.select(F.col("label").alias("node"), F.col("best").alias("label")))
+    return given.groupBy("node").agg(F.min("label").alias("label"))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``node, label`` for each vertex of the undirected edges ``a, b``: the smallest id it can reach.
+
+    Edges with a NULL end are left out; a vertex without any edge needs an edge to itself.
+    """
+    shared_dir(edges.sparkSession)
+    edges = edges.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
+        .distinct().checkpoint()
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label")) \
+        .select("node", F.least("node", "label").alias("label")).checkpoint()
+    state = None
+    while True:
+        # labels only ever fall, so an unchanged digest of all of them means that they have settled
+        now = labels.agg(F.bit_xor(F.xxhash64("node", "label")), F.count("*")).first()
+        if now == state:
+            return labels
+        state, labels = now, _round(both, labels).checkpoint()
+
+
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """``user_id, component, component_size`` for every user with a membership.
+
+    Users and conversations are both vertices, linked by the memberships, instead of expanding
+    each conversation into all pairs of its members. Users sort first, so that a component is
+    named by its smallest user id.
+    """
+    edges = memberships.select(F.concat(F.lit("0"), "user_id").alias("a"),
+                               F.concat(F.lit("1"), "conversation_id").alias("b"))
+    labels = component_labels(edges).where(F.col("node").startswith("0")) \
+        .select(F.substring("node", 2, 1 << 30).alias("user_id"), F.substring("label", 2, 1 << 30).alias("component"))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    return labels.join(sizes, "component").select("user_id", "component", "component_size")

@@ -42,16 +42,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach; jobs write their
-    outputs and reliable checkpoints below it. Only when the session has no such
-    setting (a local run or a test) is a fresh local folder created and registered.
+    outputs and reliable checkpoints below it. A local master may leave it unset: a fresh
+    local folder then serves the session. Any other master without it is an error, as each
+    executor would write to its own disk.
     """
+    sc = spark.sparkContext
     current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
+    if not current and sc.getCheckpointDir() is None:
+        master = sc.master
+        if not (master == "local" or master.startswith("local[")):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share (master is {master})")
         current = tempfile.mkdtemp(prefix="chatlake-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(current)
+    return (current or sc.getCheckpointDir()).rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:
