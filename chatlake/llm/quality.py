@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.llm.text import SPACES, spaced
+from chatlake.session import shared_dir
 
 # Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -50,7 +51,7 @@ class QualityLimits:
     max_repeat_percent: int = 20
     min_chars: int = 200
     min_words: int = 50
-    max_char_distance: float = 0.3
+    max_char_distance: float = 0.32
     max_word_distance: float = 0.45
 
 
@@ -199,3 +200,14 @@ def assess_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) ->
     """Add statistics and verdicts to every row of ``docs``, reading it twice: for the profiles, then to judge."""
     features = text_features(docs)
     return judge_quality(features, language_profiles(features), limits)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics and the quality verdict of every document.
+
+    The statistics are checkpointed without the texts, so these are read once.
+    """
+    shared_dir(spark)
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "lang", "text")
+    features = text_features(docs).drop("text").checkpoint()
+    return judge_quality(features, language_profiles(features))
