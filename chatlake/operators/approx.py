@@ -1,10 +1,9 @@
 """Approximate aggregates for dashboards: mergeable sketches instead of exact distinct sets.
 
-``approx_distinct`` uses Apache DataSketches HLL sketches (``hll_sketch_agg``): partial
-sketches are built on each task and merged, so the shuffle carries a few kilobytes per
-group whatever the group's size. With ``lg_config_k=14`` the relative standard error
-is about 0.8%; small sets are held as exact coupon lists, which makes the estimate
-exact in practice for a few hundred values.
+``approx_distinct`` uses Apache DataSketches theta sketches: partial sketches are built on
+each task and merged, so the shuffle carries a bounded number of bytes per group whatever
+the group's size. A sketch keeps full 64-bit hashes, so up to 16,384 distinct values are counted
+exactly; beyond that the relative standard error is about 0.8%.
 """
 
 from __future__ import annotations
@@ -12,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# log2 of the number of HLL buckets.
-HLL_LG_K = 14
+# log2 of the number of hashes that a sketch keeps.
+SKETCH_LG_ENTRIES = 14
 
 # Rank accuracy of percentile_approx: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct(col: Column, lg_config_k: int = HLL_LG_K) -> Column:
+def approx_distinct(col: Column, lg_entries: int = SKETCH_LG_ENTRIES) -> Column:
     """Estimated number of distinct non-NULL values, rounded to a whole number."""
-    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))).cast("long")
+    return F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_entries)).cast("long")
 
 
 def approx_percentiles(col: Column, fractions: list[float], accuracy: int = PERCENTILE_ACCURACY) -> Column:

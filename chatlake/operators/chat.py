@@ -61,17 +61,19 @@ def unread_counts(members: DataFrame, messages: DataFrame) -> DataFrame:
     conv_totals = ordered.groupBy("conversation_id").agg(F.max("vis_total").alias("vis_total"))
 
     current = current_memberships(members)
+    # of rows that share the pointer's id, the earliest time counts, with all of its rows read;
     # the pointer counts only when it names a message of the member's own conversation
     pointed = ordered.select(F.col("conversation_id"), F.col("id").alias("last_read_message_id"),
                              F.col("created_at").alias("_p_created"), F.col("vis_cum").alias("_p_cum"))
     pointed = pointed.groupBy("conversation_id", "last_read_message_id") \
-        .agg(F.min_by(F.struct("_p_created", "_p_cum"), "_p_cum").alias("_p"))
+        .agg(F.max_by(F.struct("_p_created", "_p_cum"),
+                      F.struct(-F.unix_micros("_p_created"), "_p_cum")).alias("_p"))
     with_ptr = left_join_nullable(current, pointed, ["conversation_id", "last_read_message_id"]) \
         .select("conversation_id", "user_id", F.col("_p._p_created").alias("_p_created"),
                 F.col("_p._p_cum").alias("_p_cum"), F.col("last_read_message_id").alias("_p_id"),
                 F.col("_p").isNotNull().alias("_has_ptr"))
 
-    own = msgs.where(~F.col("is_deleted")).select("conversation_id", F.col("sender_id").alias("user_id"),
+    own = ordered.where(~F.col("is_deleted")).select("conversation_id", F.col("sender_id").alias("user_id"),
                                                   "created_at", "id")
     after_ptr = ~F.col("_has_ptr") | (F.struct("created_at", "id") > F.struct("_p_created", "_p_id"))
     # one pointer row per membership; the busiest (conversation, sender) pairs join map-side

@@ -70,10 +70,11 @@ def find_duplicate_keys(tables: Mapping[str, DataFrame], keys: Iterable[UniqueKe
 
 def orphans(child: DataFrame, parent: DataFrame, fk: ForeignKey, child_id: str = "id") -> DataFrame:
     """``constraint_name, child_id, missing_key`` for child rows whose key has no parent."""
-    keys = child.select(F.col(child_id).alias("child_id"), F.col(fk.column).alias("missing_key")) \
-        .where(F.col("missing_key").isNotNull())
+    rows = child.select(F.col(child_id).alias("child_id"), F.col(fk.column).alias("missing_key"))
+    keys = rows.select("missing_key").where(F.col("missing_key").isNotNull()).distinct()
     parents = parent.select(F.col(fk.parent_column).alias("missing_key")).where(F.col("missing_key").isNotNull())
-    missing = keys.join(parents, on="missing_key", how="left_anti")
+    # only distinct keys meet the parents; the few missing ones lead back to their rows
+    missing = rows.join(keys.join(parents, "missing_key", "left_anti"), "missing_key")
     return missing.select(F.lit(fk.name).alias("constraint_name"), "child_id", "missing_key").distinct()
 
 

@@ -18,15 +18,12 @@ Group keys must not be NULL.
 The range bounds come from a sample whose rows depend on the arrival order of the
 input, which a shuffle does not fix; both uses of the slices (local windows and
 per-slice totals) must therefore see one materialisation of them. The sliced rows are
-written once as Parquet below the shared checkpoint folder and read back: the per-slice
-totals then scan only the key and order columns, and the written table cuts the lineage,
-so a lost executor never triggers a re-slicing. The folders are left for the shared
-folder's retention to remove.
+checkpointed to the shared folder, which also cuts the lineage, so a lost executor never
+triggers a re-slicing; Spark removes the checkpoint when nothing refers to it any more.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,14 +35,12 @@ SLICE = "_slice"
 
 
 def _slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column], num_slices: int | None) -> DataFrame:
-    spark = df.sparkSession
     cols = [*[F.col(k) for k in keys], *order]
     # without a fixed count, AQE may merge neighbouring ranges of small data; merged
-    # partitions stay contiguous and in order, and the slices are written before use
+    # partitions stay contiguous and in order, and the slices are stored before use
     ranged = df.repartitionByRange(num_slices, *cols) if num_slices else df.repartitionByRange(*cols)
-    path = f"{shared_dir(spark)}/chatlake-slices/{uuid.uuid4().hex}"
-    ranged.withColumn(SLICE, F.spark_partition_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    shared_dir(df.sparkSession)
+    return ranged.withColumn(SLICE, F.spark_partition_id()).checkpoint()
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

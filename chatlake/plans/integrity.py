@@ -122,8 +122,10 @@ def erase_users_v3(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                    f"{out_dir}/users")
     write_snapshot(t["chats_v3"].join(doomed["chats"].select(F.col("chat_id").alias("id")), "id", "left_anti"),
                    f"{out_dir}/chats_v3")
-    write_snapshot(t["messages_v3"].join(doomed["messages"].select(F.col("message_id").alias("id")), "id",
-                                         "left_anti"), f"{out_dir}/messages_v3")
+    in_chats = doomed["chats"].select(F.col("chat_id").alias("conversation_id"))
+    kept = t["messages_v3"].join(in_chats, "conversation_id", "left_anti") \
+        .join(deleted.select(F.col("user_id").alias("sender_id")), "sender_id", "left_anti")
+    write_snapshot(kept.select(*t["messages_v3"].columns), f"{out_dir}/messages_v3")
     return outcomes
 
 

@@ -55,11 +55,10 @@ def error_log_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_log_files(records: DataFrame, path: str) -> None:
     """Write records as JSON lines under ``<path>/channel=<c>/log_date=<d>/``; a rerun replaces them.
 
-    Lines are range-partitioned by (channel, log_date, log_ts) first, so each task
-    writes a contiguous slice: a folder gets about one file per task its slice spans,
-    and a very busy day is still split across tasks.
+    Lines are dealt to tasks by (channel, log_date), so a folder gets few files; adaptive
+    execution merges small days and splits very busy ones.
     """
-    lines = lg.log_lines(records).repartitionByRange("channel", "log_date", "log_ts")
+    lines = lg.log_lines(records).hint("rebalance", "channel", "log_date")
     lines.drop("log_ts").write.mode("overwrite").partitionBy("channel", "log_date").text(path)
 
 

@@ -38,9 +38,19 @@ def uuid_range_predicates(column: str, parts: int) -> list[str]:
     return preds
 
 
+# Database columns whose names differ from the declared ones.
+DATABASE_NAMES = {"conversationId": "conversation_id", "senderId": "sender_id"}
+
+
+def with_declared_names(rows: DataFrame) -> DataFrame:
+    """Rename database columns to the names that the declared schemas use."""
+    return rows.withColumnsRenamed(DATABASE_NAMES)
+
+
 def load_jdbc_table(spark: SparkSession, url: str, table: str, schema: T.StructType, key: str = "id",
                     parts: int = 64, properties: dict[str, str] | None = None) -> DataFrame:
     """Read ``table`` in ``parts`` parallel UUID ranges of ``key`` and check its schema."""
-    df = spark.read.jdbc(url, table, predicates=uuid_range_predicates(key, parts), properties=properties or {})
+    df = with_declared_names(
+        spark.read.jdbc(url, table, predicates=uuid_range_predicates(key, parts), properties=properties or {}))
     check_schema(df.schema, schema, table)
     return df.select(*[f.name for f in schema.fields])

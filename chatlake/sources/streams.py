@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Files that one micro-batch takes; a backlog is worked off in several batches.
+FILES_PER_TRIGGER = 1000
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hp = jvm.org.apache.hadoop.fs.Path(path)
@@ -20,10 +24,9 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 def open_stream(spark: SparkSession, location: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the Parquet files at ``location``."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    """A streaming DataFrame over the Parquet files at ``location``, ``FILES_PER_TRIGGER`` at a time by default."""
+    reader = spark.readStream.schema(schema) \
+        .option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_TRIGGER))
     if _is_file(spark, location):
         folder, name = location.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)

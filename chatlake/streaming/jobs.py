@@ -48,34 +48,8 @@ USER_COLUMNS = [f.name for f in USERS.fields]
 BURST_WINDOW = "10 minutes"
 BURST_MIN_FAILURES = 5
 
-
-# Input bytes per state partition when a run-to-completion job sizes a new stream.
-STATE_BYTES_PER_PARTITION = 64 * 1024 * 1024
-
-
-def _input_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hp).getLength())
-
-
-def stream_session(spark: SparkSession, inputs: list[str]) -> SparkSession:
-    """A session for starting a new stream over ``inputs`` with a state partition count
-    that fits them.
-
-    A stream keeps the shuffle partition count it starts with for its whole life (it is
-    its number of state partitions). Small inputs get fewer partitions than the session
-    default - one per 64 MB of input - and large ones keep the default. The returned
-    session shares the SparkContext; only its SQL settings are separate, so the caller's
-    session is not changed.
-    """
-    total = sum(_input_bytes(spark, p) for p in inputs)
-    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(1, min(current, -(-total // STATE_BYTES_PER_PARTITION)))
-    child = spark.newSession()
-    child.conf.set("spark.sql.shuffle.partitions", str(wanted))
-    return child
+# Files that a micro-batch of the log stream adds to a channel's day at most.
+LOG_BUCKETS = 4
 
 
 def _start(df_writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -140,7 +114,7 @@ def register_users_stream_job(spark: SparkSession, data_dir: str, out_dir: str |
     """Registration import as a checkpointed stream over the captured calls."""
     out_dir = out_dir or new_output_dir(spark, "register_users_stream")
     calls, users = table_path(data_dir, "api_calls"), table_path(data_dir, "users")
-    q = stream_registrations(stream_session(spark, [calls, users]), calls, users, out_dir, f"{out_dir}/checkpoint")
+    q = stream_registrations(spark, calls, users, out_dir, f"{out_dir}/checkpoint")
     q.awaitTermination()
     return registration_stream_outcomes(spark, out_dir)
 
@@ -171,9 +145,8 @@ def stream_token_audit(spark: SparkSession, calls_location: str, users: DataFram
 def stream_login_audit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the login audit stream over a folder of tables to completion; read its outcomes."""
     out_dir = out_dir or new_output_dir(spark, "stream_login_audit")
-    ss = stream_session(spark, [table_path(data_dir, "api_calls")])
-    users = load_table(ss, table_path(data_dir, "users"), USERS)
-    stream_login_audit(ss, table_path(data_dir, "api_calls"), users, f"{out_dir}/outcomes",
+    users = load_table(spark, table_path(data_dir, "users"), USERS)
+    stream_login_audit(spark, table_path(data_dir, "api_calls"), users, f"{out_dir}/outcomes",
                        f"{out_dir}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out_dir}/outcomes")
 
@@ -181,9 +154,8 @@ def stream_login_audit_job(spark: SparkSession, data_dir: str, out_dir: str | No
 def stream_token_audit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the token audit stream over a folder of tables to completion; read its outcomes."""
     out_dir = out_dir or new_output_dir(spark, "stream_token_audit")
-    ss = stream_session(spark, [table_path(data_dir, "api_calls")])
-    users = load_table(ss, table_path(data_dir, "users"), USERS)
-    stream_token_audit(ss, table_path(data_dir, "api_calls"), users, f"{out_dir}/outcomes",
+    users = load_table(spark, table_path(data_dir, "users"), USERS)
+    stream_token_audit(spark, table_path(data_dir, "api_calls"), users, f"{out_dir}/outcomes",
                        f"{out_dir}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out_dir}/outcomes")
 
@@ -199,6 +171,8 @@ def stream_logs(spark: SparkSession, requests_location: str, statements_location
     statements = open_stream(spark, statements_location, SCHEMAS["db_statements"], max_files_per_trigger)
     failures = open_stream(spark, failures_location, SCHEMAS["failures"], max_files_per_trigger)
     lines = lg.log_lines(lg.build_log_records(requests, statements, failures)).drop("log_ts")
+    # one task per folder and bucket, so that a micro-batch adds few files to a folder
+    lines = lines.repartition("channel", "log_date", F.pmod(F.xxhash64("line"), F.lit(LOG_BUCKETS)))
     writer = lines.writeStream.format("text").partitionBy("channel", "log_date") \
         .option("checkpointLocation", checkpoint).option("path", out_path)
     return _start(writer, available_now, processing_time)
@@ -208,7 +182,7 @@ def stream_logs_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Run the log ETL stream to completion; lines per channel and UTC date, read back from the files."""
     out_dir = out_dir or new_output_dir(spark, "stream_logs")
     inputs = [table_path(data_dir, n) for n in ("requests", "db_statements", "failures")]
-    stream_logs(stream_session(spark, inputs), *inputs, f"{out_dir}/logs", f"{out_dir}/checkpoint").awaitTermination()
+    stream_logs(spark, *inputs, f"{out_dir}/logs", f"{out_dir}/checkpoint").awaitTermination()
     written = spark.read.text(f"{out_dir}/logs")
     return written.groupBy("channel", F.col("log_date").cast("date").alias("log_date")) \
         .agg(F.count("*").alias("lines"))
@@ -251,9 +225,8 @@ def stream_login_failure_bursts(spark: SparkSession, calls_location: str, users:
 def login_failure_bursts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the failed-login window counter to completion; emails with a burst."""
     out_dir = out_dir or new_output_dir(spark, "login_failure_bursts")
-    ss = stream_session(spark, [table_path(data_dir, "api_calls")])
-    users = load_table(ss, table_path(data_dir, "users"), USERS)
-    stream_login_failure_bursts(ss, table_path(data_dir, "api_calls"), users, f"{out_dir}/counts",
+    users = load_table(spark, table_path(data_dir, "users"), USERS)
+    stream_login_failure_bursts(spark, table_path(data_dir, "api_calls"), users, f"{out_dir}/counts",
                                 f"{out_dir}/checkpoint").awaitTermination()
     return read_bursts(spark, f"{out_dir}/counts")
 
@@ -293,6 +266,6 @@ def requests_per_ip_minute_job(spark: SparkSession, data_dir: str, out_dir: str
     """Run the per-ip, per-minute request counter to completion; read the counts."""
     out_dir = out_dir or new_output_dir(spark, "requests_per_ip_minute")
     requests = table_path(data_dir, "requests")
-    stream_requests_per_ip_minute(stream_session(spark, [requests]), requests, f"{out_dir}/counts",
+    stream_requests_per_ip_minute(spark, requests, f"{out_dir}/counts",
                                   f"{out_dir}/checkpoint").awaitTermination()
     return read_requests_per_ip_minute(spark, f"{out_dir}/counts")

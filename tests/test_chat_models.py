@@ -53,6 +53,8 @@ def _model_unread(msgs, members):
 def test_unread_counts_match_model(spark):
     for seed in (1, 2):
         msgs, members = _data(seed)
+        # other rows under the same id and time, some of them pointed to
+        msgs += [dict(m, sender_id=f"u{i % 12}", content="y") for i, m in enumerate(msgs[::3])]
         got = {(r.conversation_id, r.user_id): r.unread for r in
                unread_counts(table(spark, "chat_members", members), table(spark, "messages", msgs)).collect()}
         assert got == _model_unread(msgs, members)

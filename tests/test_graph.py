@@ -2,7 +2,7 @@
 
 import random
 
-from chatlake.operators.graph import connected_components
+from chatlake.operators.graph import component_labels, connected_components
 from tests.rows import table
 
 
@@ -45,3 +45,10 @@ def test_components_match_union_find(spark):
     members = table(spark, "chat_members", [{"conversation_id": c, "user_id": u} for c, u in pairs])
     got = {r.user_id: (r.component, r.component_size) for r in connected_components(members).collect()}
     assert got == _union_find(pairs)
+
+
+def test_long_chains_settle(spark):
+    n = 300
+    for order in (random.Random(1).sample(range(n), n), [0, *range(n - 1, 0, -1)]):
+        links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+        assert {r.label for r in component_labels(links).collect()} == {0}

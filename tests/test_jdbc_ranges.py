@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from chatlake.sources.jdbc import uuid_range_predicates
+from chatlake.sources.jdbc import uuid_range_predicates, with_declared_names
 
 
 @pytest.mark.parametrize("parts", [1, 2, 7, 64])
@@ -16,3 +16,8 @@ def test_each_key_in_exactly_one_range(spark, parts):
     for pred in uuid_range_predicates("id", parts):
         total += df.where(pred).count()
     assert total == len(keys)
+
+
+def test_database_names_become_declared_names(spark):
+    rows = spark.createDataFrame([("m1", "c1", "u1")], 'id string, conversationId string, senderId string')
+    assert with_declared_names(rows).columns == ["id", "conversation_id", "sender_id"]
