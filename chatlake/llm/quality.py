@@ -197,17 +197,28 @@ def judge_quality(features: DataFrame, profiles: Mapping[str, dict[str, dict[str
 
 
 def assess_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """Add statistics and verdicts to every row of ``docs``, reading it twice: for the profiles, then to judge."""
-    features = text_features(docs)
+    """Add statistics and verdicts to every row of ``docs``, without its ``text``.
+
+    The statistics are checkpointed, so the texts are read once, and filters on the verdicts
+    stay simple for the optimizer, which would otherwise repeat every step of the statistics.
+    """
+    shared_dir(docs.sparkSession)
+    features = text_features(docs).drop("text").checkpoint()
     return judge_quality(features, language_profiles(features), limits)
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text statistics and the quality verdict of every document.
+def keep_good_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
+    """The rows of ``docs`` that pass the quality rules, unchanged.
 
-    The statistics are checkpointed without the texts, so these are read once.
+    Rows are recognised by ``doc_id`` and text, so rows without an id, or with a repeated one, are
+    judged each on its own.
     """
-    shared_dir(spark)
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "lang", "text")
-    features = text_features(docs).drop("text").checkpoint()
-    return judge_quality(features, language_profiles(features))
+    keyed = docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("row_hash"))
+    bad = assess_quality(keyed, limits).where(~F.col("kept")).select(F.col("doc_id").alias("_doc"), F.col("row_hash").alias("_hash"))
+    same = (F.xxhash64("text") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc"))
+    return docs.join(bad, same, "left_anti")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics and the quality verdict of every document."""
+    return assess_quality(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "lang", "text"))

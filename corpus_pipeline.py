@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chatlake.llm.bpe import encode_documents, read_ranks, tokenizer_file
 from chatlake.llm.lines import remove_boilerplate
 from chatlake.llm.mixing import mix_sources
-from chatlake.llm.quality import assess_quality
+from chatlake.llm.quality import keep_good_documents
 from chatlake.llm.simhash import near_duplicates
 from chatlake.session import new_output_dir
 
@@ -22,7 +22,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    return assess_quality(docs).where("kept").select(*COLUMNS)
+    return keep_good_documents(docs).select(*COLUMNS)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
