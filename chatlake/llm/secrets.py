@@ -148,6 +148,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     found = docs.select("doc_id", find_secrets(F.col("text")).alias("found"))
     basic = F.filter("found", lambda s: s["kind"].isin("assign", "access", "hex"))
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}")
+    kinds = F.transform("found", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}")
               for k in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(_listed(basic), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))
