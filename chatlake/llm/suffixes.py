@@ -3,8 +3,8 @@
 A byte goes when a string of ``length`` bytes that covers it also starts earlier, in a document with
 a smaller id or before in the same one. Equal strings are brought together by content: of all
 24-byte runs inside a string, the one with the smallest hash is its anchor, so equal strings have
-equal anchors. Neighbouring strings with one anchor travel as one piece. Anchors are dealt to
-tasks, where the pieces that share an anchor are sorted by the difference-cover algorithm: triples
+equal anchors. Neighbouring strings with one anchor travel as one piece, and only if the anchor occurs
+more than once in the corpus. Anchors are dealt to tasks, where the pieces that share an anchor are sorted by the difference-cover algorithm: triples
 of symbols at two of three positions are sorted and named, the names are sorted recursively, and the
 remaining suffixes are merged in. Equal strings are then neighbours in the suffix array.
 """
@@ -23,6 +23,8 @@ LENGTH = 100
 # Symbols that are sorted together, if no single anchor has more, and pieces per group of anchors.
 SORT_SYMBOLS = 1_000_000
 GROUP_PIECES = 100_000
+# Size of the table of repeated anchors: 16 MB, whatever the size of the corpus.
+TABLE_BITS = 1 << 27
 
 
 def _names(*columns: np.ndarray) -> np.ndarray:
@@ -72,10 +74,10 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return out
 
 
-def _pieces(text: bytes, length: int) -> Iterator[tuple[int, int, bytes]]:
-    """``(anchor hash, start, bytes)`` of the runs of strings with one anchor."""
+def _runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, first start and end of the starts of each run of strings with one anchor."""
     if len(text) < length:
-        return
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     raw = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
     with np.errstate(over="ignore"):
         h, p, size = raw, np.uint64(0x9E3779B97F4A7C15), 1
@@ -84,12 +86,28 @@ def _pieces(text: bytes, length: int) -> Iterator[tuple[int, int, bytes]]:
         h = (h[:-2 * size] * p + h[size:-size]) * p + h[2 * size:]
         h = (h ^ h >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     windows = np.lib.stride_tricks.sliding_window_view(h, length - ANCHOR + 1)
-    for block in range(0, len(windows), 1 << 16):  # a run that crosses a block's end is cut in two
-        anchor = block + np.arange(len(windows[block:block + (1 << 16)])) + windows[block:block + (1 << 16)].argmin(1)
-        begins = np.flatnonzero(np.diff(anchor, prepend=-1))
-        ends = np.append(begins[1:], len(anchor))
-        for key, a, b in zip(h[anchor[begins]].view(np.int64).tolist(), (begins + block).tolist(), (ends + block).tolist()):
-            yield key, a, text[a:b + length - 1]
+    anchor = np.concatenate([windows[i:i + (1 << 16)].argmin(1) for i in range(0, len(windows), 1 << 16)])
+    anchor += np.arange(len(windows))
+    begins = np.flatnonzero(np.diff(anchor, prepend=-1))
+    return h[anchor[begins]].view(np.int64), begins, np.append(begins[1:], len(anchor))
+
+
+def _repeated_anchors(known: DataFrame, length: int) -> np.ndarray:
+    """A bit table of fixed size in which every anchor that occurs twice or more has its bit set.
+
+    Other anchors may share a bit; their pieces are then compared for nothing, but none is missed.
+    """
+    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"anchor": np.concatenate([np.zeros(0, np.int64), *[_runs(t.encode(), length)[0] for t in batch["text"]]])})
+
+    bit = F.col("anchor").bitwiseAND(F.lit(TABLE_BITS - 1))
+    words = known.select("text").mapInPandas(anchors, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")) \
+        .where(F.col("n") > 1).select(bit.alias("bit")) \
+        .groupBy(F.shiftright("bit", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits")).toPandas()
+    table = np.zeros(TABLE_BITS // 64, np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return table
 
 
 def _repeated(pieces: list[bytes], places: list[tuple[int, int]], length: int) -> Iterator[tuple[int, int, int]]:
@@ -158,12 +176,21 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     are judged on the input. A NULL text is empty. ``doc_id`` must be unique; rows without one stay
     whole and are not compared.
     """
+    known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
+    table = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(known, length))
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(doc, *p) for doc, text in zip(batch["doc_id"], batch["text"]) for p in _pieces(text.encode(), length)]
+            rows = []
+            for doc, text in zip(batch["doc_id"], batch["text"]):
+                data = text.encode()
+                keys, begins, ends = _runs(data, length)
+                bit = keys & (TABLE_BITS - 1)
+                seen = (table.value[bit >> 6] >> (bit & 63) & 1).astype(bool)
+                rows += [(doc, key, a, data[a:b + length - 1])
+                         for key, a, b in zip(keys[seen].tolist(), begins[seen].tolist(), ends[seen].tolist())]
             yield pd.DataFrame(rows, columns=["doc_id", "anchor", "start", "piece"])
 
-    known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
     total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, -(-total // (30 * GROUP_PIECES)))
     spans = known.mapInPandas(cut, "doc_id long, anchor long, start long, piece binary") \
