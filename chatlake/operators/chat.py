@@ -188,3 +188,26 @@ def first_message_delay_daily(users: DataFrame, messages: DataFrame) -> DataFram
         .select("day", "p50_delay_minutes", "p90_delay_minutes")
     return counts.join(pct, "day", "left").select("day", "accounts", "senders", "p50_delay_minutes",
                                                   "p90_delay_minutes", "before_signup")
+
+
+def weekly_retention(users: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per week in which accounts were created (weeks start on Monday, UTC) and week after it: how many of
+    them sent a message then, up to the week of the latest message.
+
+    Senders are reduced to one row per week before they meet the accounts, so a busy account costs
+    no more than a quiet one.
+    """
+    cohorts = users.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("user_id")) \
+        .agg(F.trunc(utc_date(F.min("created_at")), "week").alias("cohort_week"))
+    weeks = messages.select(F.col("sender_id").alias("user_id"),
+                            F.trunc(utc_date(F.col("created_at")), "week").alias("week")).distinct()
+    active = cohorts.join(weeks, "user_id").where(F.col("week") >= F.col("cohort_week")) \
+        .groupBy("cohort_week", F.floor(F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_after")) \
+        .agg(F.count("*").alias("active"))
+    last = weeks.select(F.max("week")).scalar()
+    span = F.greatest(F.lit(0), F.coalesce((F.date_diff(last, "cohort_week") / 7).cast("int"), F.lit(0)))
+    grid = cohorts.groupBy("cohort_week").agg(F.count("*").alias("cohort_size")) \
+        .select("cohort_week", "cohort_size", F.explode(F.sequence(F.lit(0), span)).alias("weeks_after"))
+    counted = grid.join(active, ["cohort_week", "weeks_after"], "left").withColumn("active", F.coalesce("active", F.lit(0)))
+    return counted.select("cohort_week", "weeks_after", "cohort_size", "active",
+                          (F.col("active") / F.col("cohort_size")).alias("retention"))

@@ -54,6 +54,7 @@ JOBS: dict[str, Job] = {
     "message_moderation_daily": chat.message_moderation_daily,
     "stale_read_pointers": chat.stale_read_pointers,
     "first_message_delay_daily": chat.first_message_delay_daily,
+    "weekly_retention": chat.weekly_retention,
     # logs
     "redact_query_params": logs.redact_query_params,
     "build_access_log": logs.build_access_log,

@@ -72,3 +72,9 @@ def first_message_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts per UTC creation day, how many have written, and how long they took to start."""
     t = read_tables(spark, data_dir, ["users", "messages"])
     return chat.first_message_delay_daily(t["users"], t["messages"])
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the accounts created in each week, how many send messages in each later week."""
+    t = read_tables(spark, data_dir, ["users", "messages"])
+    return chat.weekly_retention(t["users"], t["messages"])
