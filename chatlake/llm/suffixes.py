@@ -2,11 +2,15 @@
 
 A byte goes when a string of ``length`` bytes that covers it also starts earlier, in a document with
 a smaller id or before in the same one. Equal strings are brought together by content: of all
-24-byte runs inside a string, the one with the smallest hash is its anchor, so equal strings have
+48-byte runs inside a string, the one with the smallest hash is its anchor, so equal strings have
 equal anchors. Neighbouring strings with one anchor travel as one piece, and only if the anchor occurs
-more than once in the corpus. Anchors are dealt to tasks, where the pieces that share an anchor are sorted by the difference-cover algorithm: triples
-of symbols at two of three positions are sorted and named, the names are sorted recursively, and the
-remaining suffixes are merged in. Equal strings are then neighbours in the suffix array.
+more than once in the corpus.
+
+Equal pieces are merged by aggregation, which keeps the earliest. The different pieces of an anchor are
+sorted by the difference-cover algorithm: triples of symbols at two of three positions are sorted and
+named, the names are sorted recursively, and the remaining suffixes are merged in. Equal strings are
+then neighbours in the suffix array. Only the earliest place of each string is sent back to its
+document, which removes every other string with a repeated anchor; so copies are never listed.
 """
 
 from __future__ import annotations
@@ -18,21 +22,28 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ANCHOR = 24
+# Bytes of an anchor (three times a power of two) and of the shortest passage to remove.
+ANCHOR = 48
 LENGTH = 100
-# Symbols that are sorted together, if no single anchor has more, and pieces per group of anchors.
+# Symbols that are sorted together, if no single anchor has more, and bytes of text per sorting task.
 SORT_SYMBOLS = 1_000_000
-GROUP_PIECES = 100_000
-# Size of the table of repeated anchors: 16 MB, whatever the size of the corpus.
+TASK_BYTES = 3_000_000
+# An anchor that occurs more often is busy: its pieces are dealt to all tasks, and strings merged after.
+BUSY = 20_000
+# Size of each table of anchors: 16 MB, whatever the size of the corpus.
 TABLE_BITS = 1 << 27
 
 
-def _names(*columns: np.ndarray) -> np.ndarray:
-    """Dense ranks from 0 of rows of non-negative integers, compared column by column."""
-    rank = columns[0]
+def _keys(*columns: np.ndarray) -> np.ndarray:
+    """Integers in the order of the rows of non-negative ``columns``, equal only for equal rows."""
+    key, top = columns[0].astype(np.int64), int(columns[0].max(initial=0)) + 1
     for column in columns[1:]:
-        rank = np.unique(rank * (int(column.max(initial=0)) + 1) + column, return_inverse=True)[1].astype(np.int64)
-    return rank
+        base = int(column.max(initial=0)) + 1
+        if top * base >= 1 << 63:
+            names, key = np.unique(key, return_inverse=True)
+            top = len(names)
+        key, top = key * base + column, top * base
+    return key
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -44,33 +55,29 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     # one place beyond the end when n % 3 == 1, so that the two halves of the sample stay apart
     first, second = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sample = np.concatenate([first, second])
-    _, s = np.unique(s, return_inverse=True)
-    name = _names(s[sample], s[sample + 1], s[np.minimum(sample + 2, n + 2)]) + 1
-    if name.max() < len(sample):
-        order = suffix_array(name)
-    else:
-        order = np.argsort(name)
+    names, name = np.unique(_keys(s[sample], s[sample + 1], s[np.minimum(sample + 2, n + 2)]), return_inverse=True)
+    order = suffix_array(name + 1) if len(names) < len(sample) else np.argsort(name)
+    sample = sample[order]
     rank = np.zeros(n + 3, np.int64)
-    rank[sample[order]] = np.arange(1, len(sample) + 1)
+    rank[sample] = np.arange(1, len(sample) + 1)
     rank[n:] = 0
-    ones, twos = first[first < n], second
-    ones, twos = ones[np.argsort(rank[ones])], twos[np.argsort(rank[twos])]
+    sample = sample[sample < n]
+    ones, twos = sample[sample % 3 == 1], sample[sample % 3 == 2]
     rest = np.arange(0, n, 3)
+    rest = rest[np.argsort(_keys(s[rest], rank[rest + 1]))]
     # suffixes at 0 mod 3 compare with the first half by one symbol and a rank, with the second by two
-    key = _names(np.concatenate([s[rest], s[ones]]), np.concatenate([rank[rest + 1], rank[ones + 1]]))
-    rest_key, ones_key = key[:len(rest)], key[len(rest):]
-    by_key = np.argsort(rest_key)
-    rest, rest_key = rest[by_key], rest_key[by_key]
-    pair = _names(np.concatenate([s[rest], s[twos]]), np.concatenate([s[rest + 1], s[twos + 1]]),
-                  np.concatenate([rank[rest + 2], rank[twos + 2]]))
-    before = np.searchsorted(ones_key, rest_key) + np.searchsorted(pair[len(rest):], pair[:len(rest)])
+    both = np.concatenate([rest, ones])
+    key = _keys(s[both], rank[both + 1])
+    before = np.searchsorted(key[len(rest):], key[:len(rest)])
+    both = np.concatenate([rest, twos])
+    key = _keys(s[both], s[both + 1], rank[both + 2])
+    before += np.searchsorted(key[len(rest):], key[:len(rest)])
     out = np.empty(n, np.int64)
     place = before + np.arange(len(rest))
     out[place] = rest
     others = np.ones(n, bool)
     others[place] = False
-    both = np.concatenate([ones, twos])
-    out[others] = both[np.argsort(rank[both])]
+    out[others] = sample
     return out
 
 
@@ -85,15 +92,20 @@ def _runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
             h, p, size = h[:-size] * p + h[size:], p * p, 2 * size
         h = (h[:-2 * size] * p + h[size:-size]) * p + h[2 * size:]
         h = (h ^ h >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    windows = np.lib.stride_tricks.sliding_window_view(h, length - ANCHOR + 1)
-    anchor = np.concatenate([windows[i:i + (1 << 16)].argmin(1) for i in range(0, len(windows), 1 << 16)])
-    anchor += np.arange(len(windows))
+    # smallest upper half of a hash in each window, the first of equals; the lower half holds the position
+    half = np.uint64(32)
+    low, width, size = h >> half << half | np.arange(len(h), dtype=np.uint64), length - ANCHOR + 1, 1
+    while 2 * size <= width:
+        low, size = np.minimum(low[:-size], low[size:]), 2 * size
+    if size < width:
+        low = np.minimum(low[:size - width], low[width - size:])
+    anchor = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
     begins = np.flatnonzero(np.diff(anchor, prepend=-1))
     return h[anchor[begins]].view(np.int64), begins, np.append(begins[1:], len(anchor))
 
 
-def _repeated_anchors(known: DataFrame, length: int) -> np.ndarray:
-    """A bit table of fixed size in which every anchor that occurs twice or more has its bit set.
+def _anchor_tables(known: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two bit tables of fixed size: anchors that occur twice or more, and busy ones.
 
     Other anchors may share a bit; their pieces are then compared for nothing, but none is missed.
     """
@@ -101,119 +113,143 @@ def _repeated_anchors(known: DataFrame, length: int) -> np.ndarray:
         for batch in batches:
             yield pd.DataFrame({"anchor": np.concatenate([np.zeros(0, np.int64), *[_runs(t.encode(), length)[0] for t in batch["text"]]])})
 
-    bit = F.col("anchor").bitwiseAND(F.lit(TABLE_BITS - 1))
     words = known.select("text").mapInPandas(anchors, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")) \
-        .where(F.col("n") > 1).select(bit.alias("bit")) \
-        .groupBy(F.shiftright("bit", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits")).toPandas()
-    table = np.zeros(TABLE_BITS // 64, np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return table
+        .where(F.col("n") > 1).select("n", F.col("anchor").bitwiseAND(F.lit(TABLE_BITS - 1)).alias("bit")) \
+        .groupBy(F.shiftright("bit", 6).alias("word")) \
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("repeated"),
+             F.expr(f"bit_or(if(n > {BUSY}, shiftleft(1L, int(bit & 63)), 0L))").alias("busy")).toPandas()
+    repeated, busy = np.zeros(TABLE_BITS // 64, np.int64), np.zeros(TABLE_BITS // 64, np.int64)
+    repeated[words["word"].to_numpy(np.int64)] = words["repeated"].to_numpy(np.int64)
+    busy[words["word"].to_numpy(np.int64)] = words["busy"].to_numpy(np.int64)
+    return repeated, busy
+
+
+def _holds(table: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    bit = anchors & (TABLE_BITS - 1)
+    return (table[bit >> 6] >> (bit & 63) & 1).astype(bool)
 
 
-def _repeated(pieces: list[bytes], places: list[tuple[int, int]], length: int) -> Iterator[tuple[int, int, int]]:
-    """``(doc_id, start, end)`` of bytes to remove; ``places`` has each piece's document and start, in order."""
-    symbols = np.frombuffer(b"\0".join(pieces) + b"\0", np.uint8).astype(np.int64) + 2
+def _first_strings(rows: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, and first and last offset, of runs of strings whose earliest place is in that row's piece."""
+    pieces = rows["piece"].tolist()
+    text = np.frombuffer(b"\0".join(pieces) + b"\0" * 8, np.uint8)
     sizes = np.array([len(p) for p in pieces])
     begins = np.cumsum(sizes + 1) - sizes - 1
+    symbols = text[:-7].astype(np.int64) + 2
     symbols[begins + sizes] = 1
-    order = suffix_array(symbols)
     piece = np.repeat(np.arange(len(pieces)), sizes + 1)
     offset = np.arange(len(symbols)) - begins[piece]
-    order = order[offset[order] <= sizes[piece[order]] - length]
+    order = suffix_array(symbols)
+    order = order[(offset <= sizes[piece] - length)[order]]
+    # eight bytes at every position, so that neighbours are compared in few steps
+    eight = text.astype(np.uint64)
+    for size in (1, 2, 4):
+        eight = eight[:-size] << np.uint64(8 * size) | eight[size:]
     same = np.ones(len(order) - 1, bool)
-    for k in range(length):
-        same &= symbols[order[:-1] + k] == symbols[order[1:] + k]
-    # by document and start, whatever the order of the pieces in the text above
-    docs, starts = np.array([d for d, _ in places]), np.array([a for _, a in places])
-    at = starts[piece[order]] + offset[order]
+    for k in [*range(0, length - 8, 8), length - 8]:
+        word = eight[order + k]
+        same &= word[:-1] == word[1:]
     kind = np.append(0, np.cumsum(~same))
-    ranked = np.lexsort((at, docs[piece[order]], kind))
-    later = np.ones(len(order), bool)
-    later[ranked[np.unique(kind[ranked], return_index=True)[1]]] = False
-    hit = np.sort(order[later])
-    for run in np.split(hit, np.flatnonzero(np.diff(hit) != 1) + 1) if len(hit) else []:
-        doc, start = places[piece[run[0]]]
-        yield doc, start + int(offset[run[0]]), start + int(offset[run[-1]]) + length
-
-
-def _find_repeats(group: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Bytes to remove among all pieces of a group of anchors."""
-    out: list[tuple[int, int, int]] = []
-    texts: list[bytes] = []
-    places: list[tuple[int, int]] = []
-    size = 0
-
-    def sort_now() -> None:
-        nonlocal texts, places, size
-        if texts:
-            out.extend(_repeated(texts, places, length))
-        texts, places, size = [], [], 0
-
-    group = group.sort_values(["anchor", "doc_id", "start"])
-    group = group[group.anchor.duplicated(keep=False)]
-    for _, rows in group.groupby("anchor", sort=False):
-        # whole copies of a piece need no sorting: all but the first go
-        firsts: dict[bytes, tuple[int, int]] = {}
-        for doc, start, piece in zip(rows["doc_id"].tolist(), rows["start"].tolist(), rows["piece"]):
-            if piece in firsts:
-                out.append((doc, start, start + len(piece)))
-            else:
-                firsts[piece] = (doc, start)
-        if len(firsts) > 1:
-            texts += firsts.keys()
-            places += firsts.values()
-            size += sum(map(len, firsts))
-            if size >= SORT_SYMBOLS:
-                sort_now()
-    sort_now()
-    return pd.DataFrame(out, columns=["doc_id", "start", "end"])
+    at = rows["start"].to_numpy()[piece[order]] + offset[order]
+    ranked = np.lexsort((at, rows["doc_id"].to_numpy()[piece[order]], kind))
+    hit = np.sort(order[ranked[np.append(True, np.diff(kind[ranked]) > 0)]])
+    gap = np.flatnonzero(np.diff(hit) != 1)
+    first, last = hit[np.append(0, gap + 1)], hit[np.append(gap, len(hit) - 1)]
+    return piece[first], offset[first], offset[last]
+
+
+def _find_firsts(group: pd.DataFrame, length: int) -> pd.DataFrame:
+    """``doc_id, start, end, string``: starts of strings that don't occur earlier among the pieces of ``group``.
+
+    Strings of busy anchors come one by one with their bytes, as other tasks may have them as well.
+    """
+    group = group.sort_values(["busy", "anchor"], ignore_index=True)
+    alone = ~group.anchor.duplicated(keep=False) & ~group.busy
+    single = group[alone]
+    out = [pd.DataFrame({"doc_id": single.doc_id, "start": single.start, "string": None,
+                         "end": single.start + single.piece.map(len).astype("int64") - length + 1})]
+    group = group[~alone].reset_index(drop=True)
+    # whole anchors are sorted together until there are enough symbols; busy pieces may be parted anywhere
+    total = group.piece.map(len).astype("int64").cumsum() // SORT_SYMBOLS
+    lot = total.where(group.busy, total.groupby(group.anchor).transform("min")) * 2 + group.busy
+    for _, rows in group.groupby(lot):
+        row, first, last = _first_strings(rows, length)
+        docs, starts = rows["doc_id"].to_numpy()[row], rows["start"].to_numpy()[row]
+        if not rows["busy"].iloc[0]:
+            out.append(pd.DataFrame({"doc_id": docs, "start": starts + first, "end": starts + last + 1, "string": None}))
+            continue
+        pieces = rows["piece"].tolist()
+        single = [(d, s + i, s + i + 1, pieces[r][i:i + length])
+                  for r, d, s, a, b in zip(row.tolist(), docs.tolist(), starts.tolist(), first.tolist(), last.tolist())
+                  for i in range(a, b + 1)]
+        out.append(pd.DataFrame(single, columns=["doc_id", "start", "end", "string"]))
+    return pd.concat([o for o in out if len(o)] or out[:1])[["doc_id", "start", "end", "string"]]
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for each row of ``docs``.
 
     ``kept`` holds the remaining UTF-8 bytes and ``n_spans`` the number of runs removed. All strings
-    are judged on the input. A NULL text is empty. ``doc_id`` must be unique; rows without one stay
-    whole and are not compared.
+    are judged on the input. A NULL text is empty. ``length`` is at least 48. ``doc_id`` must be
+    unique; rows without one stay whole and are not compared.
     """
+    if length < ANCHOR:
+        raise ValueError(f"length must be at least {ANCHOR}")
     known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
-    table = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(known, length))
+    tables = docs.sparkSession.sparkContext.broadcast(_anchor_tables(known, length))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        repeated, busy = tables.value
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 data = text.encode()
                 keys, begins, ends = _runs(data, length)
-                bit = keys & (TABLE_BITS - 1)
-                seen = (table.value[bit >> 6] >> (bit & 63) & 1).astype(bool)
-                rows += [(doc, key, a, data[a:b + length - 1])
-                         for key, a, b in zip(keys[seen].tolist(), begins[seen].tolist(), ends[seen].tolist())]
-            yield pd.DataFrame(rows, columns=["doc_id", "anchor", "start", "piece"])
+                seen = _holds(repeated, keys)
+                keys = keys[seen]
+                rows += [(doc, key, often, a, data[a:b + length - 1]) for key, often, a, b in
+                         zip(keys.tolist(), _holds(busy, keys).tolist(), begins[seen].tolist(), ends[seen].tolist())]
+            yield pd.DataFrame(rows, columns=["doc_id", "anchor", "busy", "start", "piece"])
 
     total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = max(1, -(-total // (30 * GROUP_PIECES)))
-    spans = known.mapInPandas(cut, "doc_id long, anchor long, start long, piece binary") \
-        .groupBy(F.pmod("anchor", F.lit(groups)).alias("part")) \
-        .applyInPandas(lambda g: _find_repeats(g[["doc_id", "anchor", "start", "piece"]], length), "doc_id long, start long, end long") \
-        .groupBy(F.col("doc_id").alias("_doc")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("gone"))
+    tasks = max(1, -(-total // TASK_BYTES))
+    pieces = known.mapInPandas(cut, "doc_id long, anchor long, busy boolean, start long, piece binary") \
+        .groupBy("anchor", "busy", "piece").agg(F.min(F.struct("doc_id", "start")).alias("at")) \
+        .select("anchor", "busy", "piece", "at.*")
+    task = F.pmod(F.when(F.col("busy"), F.xxhash64("piece")).otherwise(F.col("anchor")), F.lit(tasks))
+    firsts = pieces.groupBy(task.alias("task")) \
+        .applyInPandas(lambda g: _find_firsts(g[["anchor", "busy", "piece", "doc_id", "start"]], length),
+                       "doc_id long, start long, end long, string binary")
+    # strings of busy anchors are merged by their bytes; all other rows are alone in their group
+    own = [F.when(F.col("string").isNull(), F.col(c)).alias(f"_{c}") for c in ("doc_id", "start")]
+    firsts = firsts.groupBy("string", *own).agg(F.min(F.struct("doc_id", "start", "end")).alias("run")) \
+        .groupBy(F.col("run.doc_id").alias("_doc")).agg(F.collect_list(F.struct("run.start", "run.end")).alias("firsts"))
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary")
-    def without(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:
+    def without(texts: pd.Series, compared: pd.Series, firsts_: pd.Series) -> pd.DataFrame:
         out = []
-        for text, spans_ in zip(texts, gone):
-            data, parts, at, runs = (text or "").encode(), [], 0, 0
-            for span in [] if spans_ is None else spans_:
-                runs += span["start"] > at or not runs
-                parts.append(data[at:max(at, span["start"])])
-                at = max(at, span["end"])
-            kept = b"".join([*parts, data[at:]])
-            out.append((len(data) - len(kept), runs, kept))
+        for text, known_, runs in zip(texts, compared, firsts_):
+            data = (text or "").encode()
+            keys, begins, ends = _runs(data if known_ else b"", length)
+            again = np.repeat(_holds(tables.value[0], keys), ends - begins)
+            for run in [] if runs is None else runs:
+                again[run["start"]:run["end"]] = False
+            hits = np.flatnonzero(again)
+            if not len(hits):
+                out.append((0, 0, data))
+                continue
+            edge = np.zeros(len(data) + 1, np.int64)
+            edge[hits] += 1
+            edge[hits + length] -= 1
+            gone = np.cumsum(edge[:-1]) > 0
+            spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+            out.append((int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()))
         return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept"])
 
-    joined = docs.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("_doc"), "left")
+    joined = docs.select("doc_id", "text").join(firsts, F.col("doc_id") == F.col("_doc"), "left")
     return joined.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                         without(F.col("text"), F.col("gone")).alias("r")).select("doc_id", "n_bytes", "r.*")
+                         without(F.col("text"), F.col("doc_id").isNotNull(), F.col("firsts")).alias("r")) \
+        .select("doc_id", "n_bytes", "r.*")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pytest
 
+from chatlake.llm import suffixes
 from chatlake.llm.suffixes import remove_repeats, suffix_array
 
 
@@ -14,7 +16,10 @@ def test_suffix_array_equals_sorting():
         assert suffix_array(np.array(text, np.int64)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_removal_equals_window_search(spark):
+@pytest.mark.parametrize("busy", [suffixes.BUSY, 1, 12])
+def test_removal_equals_window_search(spark, monkeypatch, busy):
+    monkeypatch.setattr(suffixes, "BUSY", busy)
+    monkeypatch.setattr(suffixes, "TASK_BYTES", 3000)
     rng = random.Random(2)
     passage = ["".join(rng.choices("abcdé ", k=rng.choice([99, 100, 101, 260, 700]))) for _ in range(8)]
     texts = {i: "".join(rng.choice([rng.choice(passage), "".join(rng.choices("xyz ", k=30))]) for _ in range(rng.randrange(7)))
