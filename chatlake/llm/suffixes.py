@@ -6,8 +6,8 @@ a smaller id or before in the same one. Equal strings are brought together by co
 equal anchors. Neighbouring strings with one anchor travel as one piece, and only if the anchor occurs
 more than once in the corpus.
 
-Equal pieces are merged by aggregation, which keeps the earliest. The different pieces of an anchor are
-sorted by the difference-cover algorithm: triples of symbols at two of three positions are sorted and
+Equal pieces are merged before they are shuffled, which keeps the earliest; an anchor whose pieces are all
+equal travels without text. The different pieces of an anchor are sorted by the difference-cover algorithm: triples of symbols at two of three positions are sorted and
 named, the names are sorted recursively, and the remaining suffixes are merged in. Equal strings are
 then neighbours in the suffix array. Only the earliest place of each string is sent back to its
 document, which removes every other string with a repeated anchor; so copies are never listed.
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +31,11 @@ SORT_SYMBOLS = 1_000_000
 TASK_BYTES = 3_000_000
 # An anchor that occurs more often is busy: its pieces are dealt to all tasks, and strings merged after.
 BUSY = 20_000
-# Size of each table of anchors: 16 MB, whatever the size of the corpus.
+# Places in the table of anchors: 48 MB with three bits each, whatever the size of the corpus.
 TABLE_BITS = 1 << 27
+BLOCK_BITS = 1 << 18
+# Pieces that a task merges before it hands them on.
+MERGED_PIECES = 100_000
 
 
 def _keys(*columns: np.ndarray) -> np.ndarray:
@@ -104,29 +108,40 @@ def _runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return h[anchor[begins]].view(np.int64), begins, np.append(begins[1:], len(anchor))
 
 
-def _anchor_tables(known: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two bit tables of fixed size: anchors that occur twice or more, and busy ones.
+def _anchor_table(known: DataFrame, length: int) -> np.ndarray:
+    """Three rows of bits: anchors that occur twice or more, those with different pieces, and busy ones.
 
     Other anchors may share a bit; their pieces are then compared for nothing, but none is missed.
     """
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"anchor": np.concatenate([np.zeros(0, np.int64), *[_runs(t.encode(), length)[0] for t in batch["text"]]])})
+            keys, digests = [np.zeros(0, np.int64)], []
+            for text in batch["text"]:
+                data = text.encode()
+                found, begins, ends = _runs(data, length)
+                keys.append(found)
+                digests += [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(begins.tolist(), (ends + length - 1).tolist())]
+            yield pd.DataFrame({"anchor": np.concatenate(keys), "piece": np.array(digests, np.uint64).view(np.int64)})
+
+    def pack(block: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros((3, BLOCK_BITS), bool)
+        bits[:, block["bit"] % BLOCK_BITS] = [np.ones(len(block), bool), block["differ"], block["busy"]]
+        return pd.DataFrame({"block": block["bit"].iloc[:1] // BLOCK_BITS, "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    words = known.select("text").mapInPandas(anchors, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")) \
-        .where(F.col("n") > 1).select("n", F.col("anchor").bitwiseAND(F.lit(TABLE_BITS - 1)).alias("bit")) \
-        .groupBy(F.shiftright("bit", 6).alias("word")) \
-        .agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("repeated"),
-             F.expr(f"bit_or(if(n > {BUSY}, shiftleft(1L, int(bit & 63)), 0L))").alias("busy")).toPandas()
-    repeated, busy = np.zeros(TABLE_BITS // 64, np.int64), np.zeros(TABLE_BITS // 64, np.int64)
-    repeated[words["word"].to_numpy(np.int64)] = words["repeated"].to_numpy(np.int64)
-    busy[words["word"].to_numpy(np.int64)] = words["busy"].to_numpy(np.int64)
-    return repeated, busy
+    blocks = known.select("text").mapInPandas(anchors, "anchor long, piece long") \
+        .groupBy("anchor").agg(F.count("*").alias("n"), F.min("piece").alias("low"), F.max("piece").alias("high")) \
+        .where(F.col("n") > 1).groupBy(F.col("anchor").bitwiseAND(F.lit(TABLE_BITS - 1)).alias("bit")) \
+        .agg(F.max(F.col("low") != F.col("high")).alias("differ"), F.max(F.col("n") > BUSY).alias("busy")) \
+        .groupBy(F.floor(F.col("bit") / BLOCK_BITS)).applyInPandas(lambda b: pack(b[["bit", "differ", "busy"]]), "block long, bits binary")
+    table = np.zeros((3, TABLE_BITS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
+    for row in blocks.collect():
+        table[:, row["block"]] = np.frombuffer(row["bits"], np.uint8).reshape(3, -1)
+    return table.reshape(3, -1)
 
 
-def _holds(table: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    bit = anchors & (TABLE_BITS - 1)
-    return (table[bit >> 6] >> (bit & 63) & 1).astype(bool)
+def _holds(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    at = anchors & (TABLE_BITS - 1)
+    return (bits[at >> 3] >> (at & 7) & 1).astype(bool)
 
 
 def _first_strings(rows: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,11 +178,10 @@ def _find_firsts(group: pd.DataFrame, length: int) -> pd.DataFrame:
 
     Strings of busy anchors come one by one with their bytes, as other tasks may have them as well.
     """
-    group = group.sort_values(["busy", "anchor"], ignore_index=True)
-    alone = ~group.anchor.duplicated(keep=False) & ~group.busy
-    single = group[alone]
-    out = [pd.DataFrame({"doc_id": single.doc_id, "start": single.start, "string": None,
-                         "end": single.start + single.piece.map(len).astype("int64") - length + 1})]
+    group = group.sort_values(["doc_id", "start"]).drop_duplicates(["anchor", "piece"]) \
+        .sort_values(["busy", "anchor"], ignore_index=True)
+    alone = group.piece.isna() | ~group.anchor.duplicated(keep=False) & ~group.busy
+    out = [group.loc[alone, ["doc_id", "start", "end"]].assign(string=None)]
     group = group[~alone].reset_index(drop=True)
     # whole anchors are sorted together until there are enough symbols; busy pieces may be parted anywhere
     total = group.piece.map(len).astype("int64").cumsum() // SORT_SYMBOLS
@@ -196,29 +210,35 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     if length < ANCHOR:
         raise ValueError(f"length must be at least {ANCHOR}")
     known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
-    tables = docs.sparkSession.sparkContext.broadcast(_anchor_tables(known, length))
+    table = docs.sparkSession.sparkContext.broadcast(_anchor_table(known, length))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        repeated, busy = tables.value
+        repeated, differ, busy = table.value
+        columns = ["doc_id", "start", "end", "anchor", "busy", "piece"]
+        merged: dict[bytes | int, tuple] = {}
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
+            for doc, text in zip(batch["doc_id"].tolist(), batch["text"]):
                 data = text.encode()
                 keys, begins, ends = _runs(data, length)
                 seen = _holds(repeated, keys)
                 keys = keys[seen]
-                rows += [(doc, key, often, a, data[a:b + length - 1]) for key, often, a, b in
-                         zip(keys.tolist(), _holds(busy, keys).tolist(), begins[seen].tolist(), ends[seen].tolist())]
-            yield pd.DataFrame(rows, columns=["doc_id", "anchor", "busy", "start", "piece"])
+                for key, a, b, several, often in zip(keys.tolist(), begins[seen].tolist(), ends[seen].tolist(),
+                                                     _holds(differ, keys).tolist(), _holds(busy, keys).tolist()):
+                    piece = data[a:b + length - 1] if several else None
+                    old = merged.get(piece or key)
+                    if old is None or (doc, a) < old[:2]:
+                        merged[piece or key] = (doc, a, b, key, often, piece)
+                if len(merged) >= MERGED_PIECES:
+                    yield pd.DataFrame(list(merged.values()), columns=columns)
+                    merged = {}
+        yield pd.DataFrame(list(merged.values()), columns=columns)
 
     total = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = max(1, -(-total // TASK_BYTES))
-    pieces = known.mapInPandas(cut, "doc_id long, anchor long, busy boolean, start long, piece binary") \
-        .groupBy("anchor", "busy", "piece").agg(F.min(F.struct("doc_id", "start")).alias("at")) \
-        .select("anchor", "busy", "piece", "at.*")
-    task = F.pmod(F.when(F.col("busy"), F.xxhash64("piece")).otherwise(F.col("anchor")), F.lit(tasks))
-    firsts = pieces.groupBy(task.alias("task")) \
-        .applyInPandas(lambda g: _find_firsts(g[["anchor", "busy", "piece", "doc_id", "start"]], length),
+    task = F.when(F.col("busy") & F.col("piece").isNotNull(), F.xxhash64("piece")).otherwise(F.col("anchor"))
+    firsts = known.mapInPandas(cut, "doc_id long, start long, end long, anchor long, busy boolean, piece binary") \
+        .groupBy(F.pmod(task, F.lit(tasks)).alias("task")) \
+        .applyInPandas(lambda g: _find_firsts(g[["doc_id", "start", "end", "anchor", "busy", "piece"]], length),
                        "doc_id long, start long, end long, string binary")
     # strings of busy anchors are merged by their bytes; all other rows are alone in their group
     own = [F.when(F.col("string").isNull(), F.col(c)).alias(f"_{c}") for c in ("doc_id", "start")]
@@ -231,7 +251,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for text, known_, runs in zip(texts, compared, firsts_):
             data = (text or "").encode()
             keys, begins, ends = _runs(data if known_ else b"", length)
-            again = np.repeat(_holds(tables.value[0], keys), ends - begins)
+            again = np.repeat(_holds(table.value[0], keys), ends - begins)
             for run in [] if runs is None else runs:
                 again[run["start"]:run["end"]] = False
             hits = np.flatnonzero(again)
