@@ -121,7 +121,7 @@ def _library_memory(tokenizer_json: bytes) -> PieceMemory:
     tokenizer.encode_special_tokens = True
 
     def encode(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(pieces, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     return PieceMemory(encode, lambda text: encode([text])[0])
 
