@@ -15,6 +15,7 @@ from chatlake.functions.calendar import utc_date
 from chatlake.functions.passwords import Hasher, sha256_hasher
 from chatlake.operators import accounts as acc
 from chatlake.operators import audit
+from chatlake.operators.traffic import latency_by_reason
 from chatlake.operators.validation import validate_logins as _validate_logins
 from chatlake.operators.validation import validate_registrations as _validate_registrations
 from chatlake.schemas import USERS
@@ -141,6 +142,13 @@ def login_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.groupBy("reason", "status").agg(F.count("*").alias("n"))
 
 
+def login_latency_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request durations of login calls per outcome reason; calls whose email several accounts share are left out."""
+    t = read_tables(spark, data_dir, ["api_calls", "users", "call_requests", "requests"])
+    out = audit.audit_logins(acc.login_calls(t["api_calls"]), t["users"]).where(~F.col("shared_email"))
+    return latency_by_reason(out, t["call_requests"], t["requests"])
+
+
 def audit_tokens(spark: SparkSession, data_dir: str, secret: str = TOKEN_SECRET) -> DataFrame:
     """The outcome and reason of each recorded current-user call, as of its own time."""
     t = read_tables(spark, data_dir, ["api_calls", "users"])

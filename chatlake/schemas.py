@@ -42,6 +42,7 @@ FAILURES = _struct(("ts", TS), ("request_id", S), ("kind", S), ("path", S), ("co
                    ("error", S), ("module", S), ("method", S))
 USER_CHANGES = _struct(("change_id", L), ("user_id", S), ("op", S), ("set_columns", T.ArrayType(S, True)),
                        ("name", S), ("email", S), ("image_url", S), ("changed_at", TS))
+CALL_REQUESTS = _struct(("seq", L), ("request_id", S))
 
 SCHEMAS: dict[str, T.StructType] = {
     "users": USERS,
@@ -55,6 +56,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "db_statements": DB_STATEMENTS,
     "failures": FAILURES,
     "user_changes": USER_CHANGES,
+    "call_requests": CALL_REQUESTS,
 }
 
 # Routes of the three account calls.
