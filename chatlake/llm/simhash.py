@@ -127,6 +127,28 @@ def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return pairs.select("left", "right").mapInArrow(_compare_tiles(max_bits), "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``doc_id, text_hash, bits, first`` for each row of ``docs``.
+
+    ``first`` is the smallest (doc_id, text_hash) among the rows with an id whose fingerprints are
+    linked to the row's. Groups are formed over fingerprints, so different texts under one id
+    do not connect their groups.
+    """
+    from chatlake.session import shared_dir
+
+    shared_dir(docs.sparkSession)
+    prints = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                         fingerprint(F.col("text"), shingle_words).alias("bits")).checkpoint()
+    distinct = prints.where(F.col("doc_id").isNotNull()) \
+        .groupBy("bits").agg(F.min(F.struct("doc_id", "text_hash")).alias("own"))
+    labels = component_labels(near_links(distinct.withColumn("node", F.col("bits")), max_bits)) \
+        .withColumnRenamed("node", "bits")
+    firsts = labels.join(distinct, "bits").groupBy("label").agg(F.min("own").alias("least"))
+    linked = labels.join(firsts, "label").select("bits", "least")
+    groups = distinct.join(linked, "bits", "left").select("bits", F.coalesce("least", "own").alias("first"))
+    return prints.join(groups, "bits", "left")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for each row of ``docs``.
 
@@ -135,16 +157,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     words have the fingerprint 0 and are linked like any other. Rows without a ``doc_id`` get a
     fingerprint but take no part in the components. Repeated rows get equal results.
     """
-    from chatlake.session import shared_dir
+    return _grouped(docs, shingle_words, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
+        F.when(F.col("doc_id").isNotNull(), F.col("first.doc_id")).alias("component_id"))
 
-    shared_dir(docs.sparkSession)
-    prints = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("bits")).checkpoint()
-    distinct = prints.where(F.col("doc_id").isNotNull()).groupBy("bits").agg(F.min("doc_id").alias("node"))
-    labels = component_labels(near_links(distinct, max_bits))
-    groups = distinct.join(labels, "node", "left").select("bits", F.coalesce("label", "node").alias("component_id"))
-    out = prints.join(groups, "bits", "left")
-    return out.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
-                      F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates: the one with the smallest ``doc_id``.
+
+    Rows are recognised by ``doc_id`` and text, so different texts under one id are judged each on
+    its own. Rows without an id are all kept.
+    """
+    own = F.struct("doc_id", "text_hash")
+    repeats = _grouped(docs.where(F.col("doc_id").isNotNull()), shingle_words, max_bits) \
+        .where(own != F.col("first")).select("doc_id", F.col("text_hash").alias("_hash"))
+    named = docs.where(F.col("doc_id").isNotNull()).withColumn("_hash", F.xxhash64("text")) \
+        .dropDuplicates(["doc_id", "_hash"]).join(repeats, ["doc_id", "_hash"], "left_anti")
+    return named.select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

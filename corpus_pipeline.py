@@ -14,7 +14,7 @@ from chatlake.llm.bpe import encode_documents, read_ranks, tokenizer_file
 from chatlake.llm.lines import remove_boilerplate
 from chatlake.llm.mixing import mix_sources
 from chatlake.llm.quality import keep_good_documents
-from chatlake.llm.simhash import near_duplicates
+from chatlake.llm.simhash import drop_near_duplicates
 from chatlake.session import new_output_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -34,8 +34,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates; rows without an id stay."""
-    repeats = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(repeats, "doc_id", "left_anti").select(*COLUMNS)
+    return drop_near_duplicates(docs).select(*COLUMNS)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,0 +1,22 @@
+"""Stages of the corpus pipeline on small tables."""
+
+import random
+
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def made_up_text(seed):
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices("aeinorst", k=6)) for _ in range(60))
+
+
+def test_near_dedup_keeps_rows_without_id_and_each_text_of_an_id(spark):
+    a, b, c, d = map(made_up_text, range(4))
+    # 5 has two texts: one repeats the text of 3, the other comes again under 7
+    rows = [(None, a), (None, a), (None, b), (None, None), (3, c), (5, c), (5, d), (5, d), (7, d), (8, a), (9, b), (9, b)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in rows], SCHEMA)
+    got = corpus_pipeline.near_dedup(spark, docs, "").collect()
+    want = [(None, a), (None, a), (None, b), (None, None), (3, c), (5, d), (8, a), (9, b)]
+    assert sorted((str(r.doc_id), str(r.text)) for r in got) == sorted((str(i), str(t)) for i, t in want)
