@@ -62,7 +62,7 @@ def _histograms(docs: DataFrame) -> DataFrame:
         .withColumn("_n_chars", F.length("_text").cast("long")) \
         .withColumn("_word_chars", F.length(F.replace("_spaced", F.lit(" "), F.lit(""))).cast("long"))
     sizes = {"space": F.col("_n_chars") - F.col("_word_chars"),
-             "beyond_ascii": F.octet_length("_text") - F.col("_n_chars"),
+             "beyond_ascii": F.length(F.regexp_replace("_text", F.lit(r"[\x00-\x7F]+"), F.lit(""))),
              **{name: F.regexp_count("_text", F.lit(pattern)) for name, pattern in CHAR_CLASSES.items()}}
     for name, n in sizes.items():
         out = out.withColumn(f"_n_{name}", n.cast("long"))

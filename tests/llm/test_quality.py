@@ -4,7 +4,7 @@ import math
 import random
 import re
 
-from chatlake.llm.quality import assess_quality
+from chatlake.llm.quality import assess_quality, text_features
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -48,3 +48,13 @@ def test_symbol_litter_is_rejected_and_prose_is_kept(spark):
     got = {r.doc_id: r for r in assess_quality(docs).collect()}
     assert all(got[i].kept and not math.isnan(got[i].char_distance) for i in range(60))
     assert not got[60].kept and not got[61].kept
+
+
+def test_characters_beyond_ascii_count_once(spark):
+    rng = random.Random(8)
+    # made-up text of three-byte characters and emoji
+    texts = [" ".join("".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(20)) + "🙂" for _ in range(15)) for _ in range(20)]
+    docs = spark.createDataFrame([(i, t, "zh") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert all(r.kept and r.char_distance < 0.01 for r in assess_quality(docs).collect())
+    for r in text_features(docs).collect():
+        assert {e.key: e.n for e in r["_chars"]} == {"space": 14, "beyond_ascii": 315}
