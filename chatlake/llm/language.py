@@ -5,8 +5,8 @@ into n-grams, from the longest length down, until some n-gram is known; those n-
 frequencies, lowered for each step down, are its score. A text's scores add up to a posterior
 over the languages, all equally likely beforehand.
 
-The model is fitted on a bounded sample of labelled documents and holds a bounded number of words
-per language, so it is small enough to go to every task.
+The model is fitted on a bounded sample of each language's documents and holds a bounded number of
+words per language, so it is small enough to go to every task.
 """
 
 from __future__ import annotations
@@ -21,9 +21,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# About how many labelled documents are learned from, and how many words are kept per language.
+# About how many labelled documents are learned from, and how many words are kept, per language.
 TRAIN_DOCS = 20_000
 VOCABULARY = 30_000
+# Up to so many documents of a language, words that occur once are learned too.
+FEW_DOCS = 100
 NGRAMS = (4, 3, 2, 1)
 BACKOFF = math.log(0.4)
 MEMORY_WORDS = 300_000
@@ -90,16 +92,22 @@ def _log_shares(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
 def fit_languages(labelled: DataFrame, train_docs: int = TRAIN_DOCS, vocabulary: int = VOCABULARY) -> LanguageModel:
     """Fit a model on rows of ``doc_id, text, lang``.
 
-    Of more than ``train_docs`` usable rows, about that many are taken, by hash of the id; the
-    ``vocabulary`` most frequent words of each language are kept.
+    Of a language with more than ``train_docs`` usable rows, about that many are taken, by hash of
+    id and text; a language with fewer is learned from all of them, however large the others are.
+    The ``vocabulary`` most frequent words of each language are kept.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = min(1.0, train_docs / max(1, usable.count()))
-    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    sizes = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    few = [lang for lang, n in sizes.items() if n <= FEW_DOCS]
+    sample = usable
+    shares = [F.lit(x) for lang, n in sizes.items() if n > train_docs for x in (lang, int(train_docs / n * (1 << 30)))]
+    if shares:
+        share = F.coalesce(F.try_element_at(F.create_map(*shares), F.col("lang")), F.lit(1 << 30))
+        sample = usable.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < share)
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word")) \
         .groupBy("lang", "word").agg(F.count("*").alias("n"))
     by_lang = Window.partitionBy("lang").orderBy(F.col("n").desc(), "word")
-    top = words.where(F.col("n") > 1).withColumn("rank", F.row_number().over(by_lang)).where(F.col("rank") <= vocabulary)
+    top = words.where((F.col("n") > 1) | F.col("lang").isin(few)).withColumn("rank", F.row_number().over(by_lang)).where(F.col("rank") <= vocabulary)
     rows = top.select("lang", "word", "n").collect()
     languages = sorted({r.lang for r in rows})
     at = {lang: i for i, lang in enumerate(languages)}

@@ -29,3 +29,11 @@ def test_held_out_accuracy_and_texts_without_letters(spark):
 def test_nothing_to_learn_from(spark):
     model = fit_languages(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert model.predict("some text") == ("und", 0.0)
+
+
+def test_rare_languages_are_learned_beside_a_large_one(spark):
+    rows = [(i, f"common words again and again {i}", "xa") for i in range(3000)]
+    rows += [(5000 + i, "seldom heard, seldom read", "yb") for i in range(3)] + [(6000, "einmalig", "zc")]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), train_docs=30)
+    assert model.languages == ["xa", "yb", "zc"]
+    assert [model.predict(t)[0] for t in ("common words", "seldom heard", "einmalig")] == ["xa", "yb", "zc"]
