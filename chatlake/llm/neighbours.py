@@ -33,10 +33,11 @@ def _matrix(rows: pd.Series) -> np.ndarray:
     return np.stack(rows.to_numpy()).astype(np.float64)
 
 
-def build_index(vectors: DataFrame, copies: int, links: int = 16, beam: int = 64) -> DataFrame:
+def build_index(vectors: DataFrame, copies: int, links: int = 16, beam: int = 64) -> tuple[DataFrame, int]:
     """One row per shard of ``vec_id, embedding``: its vectors, the ``copies`` smallest ids of each, and its graph.
 
-    Vectors of different length lie in different shards.
+    Vectors of different length lie in different shards. The second result is the number of shards
+    of each length; some can be missing, as they have no vector.
     """
     same = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = vectors.withColumn("_n", F.row_number().over(same)).where(F.col("_n") <= copies) \
@@ -53,10 +54,11 @@ def build_index(vectors: DataFrame, copies: int, links: int = 16, beam: int = 64
             "ids": np.concatenate(ids).astype("<i8").tobytes(), "id_ends": np.cumsum([len(i) for i in ids]).astype("<i8").tobytes(),
             "links": b"".join(t.tobytes() for t in graph.levels), "level_sizes": [len(t) for t in graph.levels]}])
 
-    return distinct.withColumn("draw", F.xxhash64("embedding")).withColumn("dim", F.size("embedding")) \
+    index = distinct.withColumn("draw", F.xxhash64("embedding")).withColumn("dim", F.size("embedding")) \
         .withColumn("shard", F.pmod(F.col("draw"), F.lit(shards)).cast("int")) \
         .groupBy("dim", "shard").applyInPandas(build, "dim int, shard int, vectors binary, ids binary, id_ends binary, "
                                                       "links binary, level_sizes array<int>").checkpoint()
+    return index, shards
 
 
 def _search_shard(row, count: int, beam: int) -> pd.DataFrame:
@@ -90,15 +92,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10,
     shared_dir(vectors.sparkSession)
     clean = [t.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
              .select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").dropDuplicates(["vec_id"]) for t in (vectors, queries)]
-    index = build_index(clean[0], count + 1)
+    index, shards = build_index(clean[0], count + 1)
     asked = clean[1].checkpoint()
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     asked = asked.withColumn("dim", F.size("embedding")) \
         .groupBy("dim", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")) \
         .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("q")) \
-        .select("dim", F.col("q.vec_id").alias("queries"), F.col("q.embedding").alias("points"), "block")
-    # every block meets every shard of its dimension; a row is one such meeting
-    meetings = index.join(asked, "dim").repartition("shard", "block")
+        .select("dim", F.col("q.vec_id").alias("queries"), F.col("q.embedding").alias("points"), "block",
+                F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    # every block meets every shard of its dimension; a row is one such meeting. The shard is part of
+    # the key, as the dimension alone would bring all meetings into one task
+    meetings = index.join(asked, ["dim", "shard"]).repartition("shard", "block")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

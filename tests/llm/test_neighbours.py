@@ -1,6 +1,7 @@
 """Nearest neighbours against brute force: exact scores and order, and recall."""
 
 import math
+import re
 
 import numpy as np
 
@@ -41,3 +42,9 @@ def test_answers_with_copies_and_odd_vectors(spark, monkeypatch):
     assert set(answers) == {i for i in table if i % 20 == 0 or i == 7} and hits >= 0.97 * total
     assert [i for _, i in answers[7]] == list(range(1000, 1010))
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors).count() == 0
+
+
+def test_meetings_are_spread_by_shard(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "vec_id long, embedding array<float>")
+    plan = neighbours.nearest_neighbours(vectors, vectors)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, .*\bshard#\d+ = shard#\d+", plan)
