@@ -46,9 +46,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def byte_pair_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every text, with their number."""
+    """Token ids of every text, with their number and the bytes that they decode to."""
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    return encode_documents(docs, ranks).select("doc_id", "n_tokens", "token_ids")
+    return encode_documents(docs, ranks)
 
 
 STAGES = [

@@ -20,3 +20,10 @@ def test_near_dedup_keeps_rows_without_id_and_each_text_of_an_id(spark):
     got = corpus_pipeline.near_dedup(spark, docs, "").collect()
     want = [(None, a), (None, a), (None, b), (None, None), (3, c), (5, d), (8, a), (9, b)]
     assert sorted((str(r.doc_id), str(r.text)) for r in got) == sorted((str(i), str(t)) for i, t in want)
+
+
+def test_encoded_documents_decode_to_their_text(spark):
+    texts = {1: "plain words", 2: "ünïcödé 漢字 🙂", 3: ""}
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in texts.items()], SCHEMA)
+    got = corpus_pipeline.byte_pair_encoding(spark, docs, "").collect()
+    assert {r.doc_id: bytes(r.decoded).decode() for r in got} == texts
