@@ -15,8 +15,53 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+class PairTable:
+    """Which two tokens join to which third, as a hash table that looks up whole arrays at once.
+
+    Tokens are numbers from 0 to below 2**31.
+    """
+
+    def __init__(self, joins: list[tuple[int, int, int]]):
+        left, right, joined = np.array(joins, np.int64).reshape(-1, 3).T
+        self._bits = max(4, (8 * len(joins)).bit_length())
+        self._keys = np.full(1 << self._bits, -1, np.int64)
+        self._joined = np.full(1 << self._bits, -1, np.int64)
+        keys = left << 32 | right
+        slot, todo = self._slot(keys), np.arange(len(keys))
+        while len(todo):
+            free = todo[self._keys[slot[todo]] == -1]
+            self._keys[slot[free]] = keys[free]
+            todo = todo[self._keys[slot[todo]] != keys[todo]]
+            slot[todo] = (slot[todo] + 1) % len(self._keys)
+        self._joined[slot] = joined
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.int64(-7046029254386353131) >> np.int64(64 - self._bits)) & ((1 << self._bits) - 1)
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The joined token of each pair, or -1 where there is none; tokens below 0 join with nothing."""
+        keys = np.where((left < 0) | (right < 0), -1, left << 32 | right)
+        slot = self._slot(keys)
+        held = self._keys[slot]
+        out = np.where(held == keys, self._joined[slot], -1)
+        missed = np.nonzero((held != keys) & (held != -1) & (keys != -1))
+        if len(missed[0]):
+            wanted, at = keys[missed], slot[missed]
+            found, todo = np.full(len(at), -1, np.int64), np.arange(len(at))
+            while len(todo):
+                at[todo] = (at[todo] + 1) % len(self._keys)
+                held = self._keys[at[todo]]
+                hit = held == wanted[todo]
+                found[todo[hit]] = self._joined[at[todo[hit]]]
+                todo = todo[~hit & (held != -1)]
+            out[missed] = found
+        return np.where(keys == -1, -1, out)
+
+
 # A blank after white space that is followed by more white space or the end.
 _INSIDE_SPACE = re.compile(r" (?<=\s )(?=\s|\Z)")
 
