@@ -13,17 +13,20 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlake.llm.pieces import SPLIT_PATTERN, PieceMemory
+from chatlake.llm.pieces import SPLIT_PATTERN, PairTable, PieceMemory
 
 # No merge: larger than any (rank, position).
 _NONE = np.iinfo(np.int64).max
-_BLOCK_CELLS = 4_000_000
+_BLOCK_CELLS = 200_000
+# Marks that often stand behind a word. None of them starts a match of several characters alone.
+_MARKS = frozenset(".,;:!?")
 
 
 def read_ranks(path: str) -> bytes:
@@ -40,30 +43,33 @@ class SegmentTreeBpe:
         self.tokens = [b""] * (max(self.ranks.values()) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
+        self._whole = {token: rank.to_bytes(4, "little") for token, rank in self.ranks.items()}
         self._byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
-        # every way to join two tokens into a third: (left << 32 | right) -> rank of the result
-        joins = [(self.ranks[t[:i]] << 32 | self.ranks[t[i:]], r) for t, r in self.ranks.items()
-                 for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
-        joins.sort()
-        self._pairs = np.array([p for p, _ in joins] + [_NONE], np.int64)
-        self._joined = np.array([r for _, r in joins] + [0], np.int64)
+        # every way to join two tokens into a third
+        self._pairs = PairTable([(self.ranks[t[:i]], self.ranks[t[i:]], r) for t, r in self.ranks.items()
+                                 for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks])
         import regex
 
         self._split = regex.compile(SPLIT_PATTERN).findall
         self.memory = PieceMemory(self._encode_pieces, lambda text: self._encode_pieces([text])[0])
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece as little-endian unsigned 32-bit integers; each match of the pattern on its own."""
-        matches = [[m.encode() for m in self._split(p)] for p in pieces]
-        ids = {m: None for found in matches for m in found}
-        merge = []
-        for m in ids:
-            rank = self.ranks.get(m)
-            if rank is None:
-                merge.append(m)
+        """The ids of each piece as little-endian unsigned 32-bit integers; each match of the pattern on its own.
+
+        A blank and letters, perhaps with one mark behind, need no pattern to be split.
+        """
+        split: dict[str, tuple[str, ...]] = {}
+        texts = set()
+        for p in pieces:
+            if p[1:].isalpha() and (p[0] == " " or p[0].isalpha()):
+                texts.add(p)
+            elif p[-1:] in _MARKS and p[1:-1].isalpha() and (p[0] == " " or p[0].isalpha()):
+                split[p] = p[:-1], p[-1]
             else:
-                ids[m] = rank.to_bytes(4, "little")
-        merge.sort(key=len)
+                split[p] = tuple(self._split(p))
+        texts.update(chain.from_iterable(split.values()))
+        ids = {t: self._whole.get(t.encode()) for t in texts}
+        merge = sorted([t.encode() for t, known in ids.items() if known is None], key=len)
         start = 0
         while start < len(merge):
             # pieces of up to twice the length share an array of bounded size
@@ -71,15 +77,16 @@ class SegmentTreeBpe:
             end = start
             while end < len(merge) and len(merge[end]) <= width and (end == start or (end - start) * width < _BLOCK_CELLS):
                 end += 1
-            ids.update(zip(merge[start:end], self._merge(merge[start:end], width)))
+            some = merge[start:end]
+            ids.update(zip(map(bytes.decode, some), self._merge(some, width)))
             start = end
-        return [b"".join([ids[m] for m in found]) for found in matches]
+        ids.update([(p, b"".join(map(ids.__getitem__, found))) for p, found in split.items()])
+        return list(map(ids.__getitem__, pieces))
 
     def _rank(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Tree entries of the pairs (left, right) at byte positions ``at``; ids below 0 are no tokens."""
-        pair = np.where((left < 0) | (right < 0), -1, left << 32 | right)
-        i = np.searchsorted(self._pairs, pair)
-        return np.where(self._pairs[i] == pair, self._joined[i] << 32 | at, _NONE)
+        joined = self._pairs.find(left, right)
+        return np.where(joined < 0, _NONE, joined << 32 | at)
 
     def _merge(self, pieces: list[bytes], width: int) -> list[bytes]:
         n = len(pieces)
@@ -98,38 +105,42 @@ class SegmentTreeBpe:
             level = tree[:, half:2 * half]
             half //= 2
             tree[:, half:2 * half] = np.minimum(level[:, ::2], level[:, 1::2])
+        # rows of the flat arrays start at multiples of their widths
+        flat_tree, flat_token, flat_after, flat_before = tree.ravel(), token.ravel(), after.ravel(), before.ravel()
         rows = np.flatnonzero(tree[:, 1] != _NONE)
         while len(rows):
-            best = tree[rows, 1]
-            here = best & 0xFFFFFFFF
-            gone = after[rows, here]
-            then, prior = after[rows, gone], before[rows, here]
-            joined = best >> 32
-            token[rows, here] = joined
-            token[rows, gone] = -1
-            after[rows, here] = then
+            root, slot, link = rows * (2 * width), rows * (width + 1), rows * width
+            best = flat_tree[root + 1]
+            here, joined = best & 0xFFFFFFFF, best >> 32
+            gone = flat_after[link + here]
+            then, prior = flat_after[link + gone], flat_before[slot + here]
+            flat_token[slot + here] = joined
+            flat_token[slot + gone] = -1
+            flat_after[link + here] = then
             inside = then < width
-            before[rows[inside], then[inside]] = here[inside]
-            self._update(tree, rows, gone, np.full(len(rows), _NONE), width)
-            self._update(tree, rows, here, self._rank(joined, token[rows, then], here), width)
+            flat_before[(slot + then)[inside]] = here[inside]
+            self._update(flat_tree, root, gone, np.full(len(rows), _NONE), width)
+            self._update(flat_tree, root, here, self._rank(joined, flat_token[slot + then], here), width)
             has_prior = prior < width
-            self._update(tree, rows[has_prior], prior[has_prior],
-                         self._rank(token[rows, prior], joined, prior)[has_prior], width)
-            rows = rows[tree[rows, 1] != _NONE]
+            self._update(flat_tree, root[has_prior], prior[has_prior],
+                         self._rank(flat_token[slot + prior], joined, prior)[has_prior], width)
+            rows = rows[flat_tree[root + 1] != _NONE]
         live = token[:, :width] >= 0
         flat = token[:, :width][live].astype("<u4").tobytes()
         ends = np.cumsum(live.sum(1)) * 4
         return [flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
     @staticmethod
-    def _update(tree: np.ndarray, rows: np.ndarray, leaf: np.ndarray, value: np.ndarray, width: int) -> None:
-        """Set one leaf per row and renew the minima on its way to the root."""
+    def _update(tree: np.ndarray, root: np.ndarray, leaf: np.ndarray, value: np.ndarray, width: int) -> None:
+        """Set one leaf of each tree that starts at ``root`` and renew the minima on its way up."""
         node = leaf + width
-        tree[rows, node] = value
+        at = root + node
+        tree[at] = value
         while width > 1:
-            value = np.minimum(value, tree[rows, node ^ 1])
-            node = node >> 1
-            tree[rows, node] = value
+            value = np.minimum(value, tree[at ^ 1])
+            node >>= 1
+            at = root + node
+            tree[at] = value
             width //= 2
 
     def decode(self, ids: bytes) -> bytes:

@@ -1,126 +1,184 @@
 """Language identification by words first, then by ever shorter character n-grams.
 
-A known word scores its log frequency in each language. A word that no language knows is cut
-into n-grams, from the longest length down, until some n-gram is known; those n-grams' mean log
-frequencies, lowered for each step down, are its score. A text's scores add up to a posterior
-over the languages, all equally likely beforehand.
-
-The model is fitted on a bounded sample of each language's documents and holds a bounded number of
-words per language, so it is small enough to go to every task.
+A word or n-gram speaks for a language by ``log(1 + share / FLOOR)``, where ``share`` is its part of
+all words or n-grams of that length in the language: its log frequency above a floor that all
+languages have in common. A known word scores just that. A word that no language knows is cut into
+n-grams, from the longest length down, until some n-gram is known; their scores add up, divided by
+the length as each letter is in so many of them, and lowered for each step down. The scores of a
+text's words add up to a posterior over the languages, all equally likely beforehand.
+
+The model is fitted on a bounded sample of each language's documents. It keeps a bounded number of
+words and n-grams, each only with the languages that have it, so it is small enough for every task.
 """
 
 from __future__ import annotations
 
-import math
-import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# About how many labelled documents are learned from, and how many words are kept, per language.
-TRAIN_DOCS = 20_000
+# About how many labelled documents of each language are learned from.
+TRAIN_DOCS = 5_000
+# How many words, and how many n-grams of each length, are kept of a language, and of all languages together.
 VOCABULARY = 30_000
-# Up to so many documents of a language, words that occur once are learned too.
-FEW_DOCS = 100
+MODEL_ENTRIES = 2_000_000
 NGRAMS = (4, 3, 2, 1)
-BACKOFF = math.log(0.4)
-MEMORY_WORDS = 300_000
+BACKOFF = 0.7
+FLOOR = 1e-6
+
+# Numbers that a worker remembers about words, and characters of text that it works on at once.
+MEMORY_CELLS = 3_000_000
+BLOCK_CHARS = 1_000_000
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+# Letters with the marks that belong to them.
+WORD = r"\p{L}[\p{L}\p{M}]*"
 UNKNOWN = "und"
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies: ``words`` and ``grams[n]`` map a string to one number per language."""
+    """``entries[n]`` numbers the known n-grams (0: whole words).
+
+    Entry ``e`` speaks for the languages ``speaks_for[starts[e]:starts[e + 1]]``, by ``scores`` at the same places.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[int, dict[str, np.ndarray]]
-    _memory: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
+    entries: dict[int, dict[str, int]]
+    starts: np.ndarray
+    speaks_for: np.ndarray
+    scores: np.ndarray
+    _memory: dict[str, int] = field(default_factory=dict, repr=False)
+    _known: np.ndarray | None = field(default=None, repr=False)
 
     def __getstate__(self):
-        return {**self.__dict__, "_memory": {}}
+        return {**self.__dict__, "_memory": {}, "_known": None}
 
-    def word_score(self, word: str) -> np.ndarray:
-        known = self.words.get(word)
-        if known is not None:
-            return known
+    def _evidence(self, word: str) -> tuple[list[int], float]:
+        """The entries that speak for a word, and the weight of each."""
+        entry = self.entries[0].get(word)
+        if entry is not None:
+            return [entry], 1.0
         padded = f" {word} "
         for step, n in enumerate(NGRAMS, 1):
-            table = self.grams[n]
-            hits = [table[g] for g in (padded[i:i + n] for i in range(len(padded) - n + 1)) if g in table and g != " "]
+            found = self.entries[n]
+            hits = [e for i in range(len(padded) - n + 1) if (e := found.get(padded[i:i + n])) is not None]
             if hits:
-                return np.mean(hits, axis=0) + step * BACKOFF
-        return np.zeros(len(self.languages))
-
-    def _piece_score(self, piece: str) -> np.ndarray:
-        """Score of what stands between two blanks, with a last entry that counts its words."""
-        found = _LETTERS.findall(piece.lower())
-        return np.append(sum((self.word_score(w) for w in found), np.zeros(len(self.languages))), len(found))
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its posterior; ``und`` and 0 for a text without letters."""
-        if not self.languages or not text:
-            return UNKNOWN, 0.0
+                return hits, BACKOFF ** step / n
+        return [], 0.0
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """One row per word with its score in each language."""
+        found = [self._evidence(w) for w in words]
+        sizes = np.fromiter((len(hits) for hits, _ in found), np.int64, len(found))
+        entry = np.fromiter((e for hits, _ in found for e in hits), np.int64, int(sizes.sum()))
+        word = np.repeat(np.arange(len(words)), sizes)
+        weight = np.repeat(np.fromiter((w for _, w in found), float, len(found)), sizes)
+        # every entry is a run of (language, score): lay all runs one after another
+        runs = self.starts[entry + 1] - self.starts[entry]
+        at = np.repeat(self.starts[entry] - np.cumsum(runs) + runs, runs) + np.arange(int(runs.sum()))
+        cell = np.repeat(word, runs) * len(self.languages) + self.speaks_for[at]
+        flat = np.bincount(cell, np.repeat(weight, runs) * self.scores[at], len(words) * len(self.languages))
+        return flat.reshape(len(words), len(self.languages))
+
+    def predict(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
+        """The likeliest language of each text and its posterior; ``und`` and 0 for a text without letters."""
+        block: list[str] = []
+        size = 0
+        for text in texts:
+            block.append(text or "")
+            size += len(block[-1])
+            if size >= BLOCK_CHARS:
+                yield from self._predict_block(block)
+                block, size = [], 0
+        yield from self._predict_block(block)
+
+    def _predict_block(self, texts: list[str]) -> Iterator[tuple[str, float]]:
+        import regex
+
+        if not self.languages:
+            yield from [(UNKNOWN, 0.0)] * len(texts)
+            return
+        find = regex.compile(WORD).findall
+        counts = [Counter(find(t.lower())) for t in texts]
         memory = self._memory
-        if len(memory) > MEMORY_WORDS:
+        if self._known is None or len(memory) * len(self.languages) > MEMORY_CELLS:
             memory.clear()
-        pieces = Counter(text.split())
-        for piece in pieces.keys() - memory.keys():
-            memory[piece] = self._piece_score(piece)
-        total = np.fromiter(pieces.values(), float, len(pieces)) @ np.array([memory[p] for p in pieces]) if pieces else [0]
-        if not total[-1]:
-            return UNKNOWN, 0.0
-        scores = total[:-1]
-        best = int(np.argmax(scores))
-        return self.languages[best], float(1 / np.exp(scores - scores[best]).sum())
-
-
-def _log_shares(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Smoothed log frequencies (half a count added) of each key in each language."""
-    if not counts:
-        return {}
-    total = np.sum(list(counts.values()), axis=0) + 0.5 * len(counts)
-    return {k: np.log((n + 0.5) / total) for k, n in counts.items()}
-
-
-def fit_languages(labelled: DataFrame, train_docs: int = TRAIN_DOCS, vocabulary: int = VOCABULARY) -> LanguageModel:
-    """Fit a model on rows of ``doc_id, text, lang``.
-
-    Of a language with more than ``train_docs`` usable rows, about that many are taken, by hash of
-    id and text; a language with fewer is learned from all of them, however large the others are.
-    The ``vocabulary`` most frequent words of each language are kept.
+            self._known = np.zeros((0, len(self.languages)))
+        new = list(set().union(*counts).difference(memory))
+        self._known = np.concatenate([self._known, self.word_scores(new)])
+        memory.update(zip(new, range(len(memory), len(memory) + len(new))))
+        for own in counts:
+            if not own:
+                yield UNKNOWN, 0.0
+                continue
+            rows = np.fromiter(map(memory.__getitem__, own), np.int64, len(own))
+            scores = np.fromiter(own.values(), float, len(own)) @ self._known[rows]
+            best = int(np.argmax(scores))
+            yield self.languages[best], float(1 / np.exp(scores - scores[best]).sum())
+
+
+def _grams(word: Column) -> Column:
+    """``array<struct<n, gram>>``: the word as n = 0, and its n-grams with a blank before and behind."""
+    padded = F.concat(F.lit(" "), word, F.lit(" "))
+
+    def cut(n: int) -> Column:
+        # a word has length + 2 characters with its blanks; single blanks are no n-grams
+        first, last = (1, F.length(word) + 3 - n) if n > 1 else (2, F.length(word) + 1)
+        starts = F.when(last >= first, F.sequence(F.lit(first), F.greatest(last, F.lit(first)))).otherwise(F.array())
+        return F.transform(starts, lambda i: F.struct(F.lit(n).alias("n"), F.substring(padded, i, F.lit(n)).alias("gram")))
+
+    return F.concat(F.array(F.struct(F.lit(0).alias("n"), word.alias("gram"))), *map(cut, NGRAMS))
+
+
+def fit_languages(labelled: DataFrame, train_docs: int = TRAIN_DOCS, vocabulary: int = VOCABULARY,
+                  model_entries: int = MODEL_ENTRIES) -> LanguageModel:
+    """Fit a model on rows of ``doc_id, text, lang``; rows without a text or language are left out.
+
+    Of a language with more than ``train_docs`` rows, about that many are taken, by hash of id and
+    text; a language with fewer is learned from all of them, however large the others are. N-grams
+    are counted in all words of the sample. The ``vocabulary`` most frequent words, and as many
+    n-grams of each length, are kept of each language, or fewer, so that all languages together
+    keep at most ``model_entries``.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    usable = labelled.where(F.col("lang").isNotNull())
     sizes = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    few = [lang for lang, n in sizes.items() if n <= FEW_DOCS]
-    sample = usable
+    sample = usable.where(F.col("text").isNotNull())
     shares = [F.lit(x) for lang, n in sizes.items() if n > train_docs for x in (lang, int(train_docs / n * (1 << 30)))]
     if shares:
         share = F.coalesce(F.try_element_at(F.create_map(*shares), F.col("lang")), F.lit(1 << 30))
-        sample = usable.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < share)
-    words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))).alias("word")) \
-        .groupBy("lang", "word").agg(F.count("*").alias("n"))
-    by_lang = Window.partitionBy("lang").orderBy(F.col("n").desc(), "word")
-    top = words.where((F.col("n") > 1) | F.col("lang").isin(few)).withColumn("rank", F.row_number().over(by_lang)).where(F.col("rank") <= vocabulary)
-    rows = top.select("lang", "word", "n").collect()
-    languages = sorted({r.lang for r in rows})
-    at = {lang: i for i, lang in enumerate(languages)}
-    counts: dict[str, np.ndarray] = {}
-    grams: dict[int, dict[str, np.ndarray]] = {n: {} for n in NGRAMS}
-    for r in rows:
-        counts.setdefault(r.word, np.zeros(len(languages)))[at[r.lang]] += r.n
-        padded = f" {r.word} "
-        for n in NGRAMS:
-            for i in range(len(padded) - n + 1):
-                grams[n].setdefault(padded[i:i + n], np.zeros(len(languages)))[at[r.lang]] += r.n
-    return LanguageModel(languages, _log_shares(counts),
-                         {n: _log_shares(g) for n, g in grams.items()})
+        sample = sample.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < share)
+    words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(f"({WORD})"))).alias("word")) \
+        .groupBy("lang", "word").agg(F.count("*").alias("count"))
+    counted = words.select("lang", "count", F.explode(_grams(F.col("word"))).alias("g")) \
+        .groupBy("lang", "g.n", "g.gram").agg(F.sum("count").alias("count"))
+    kept = min(vocabulary, model_entries // ((len(NGRAMS) + 1) * max(1, len(sizes))))
+    kind = Window.partitionBy("lang", "n")
+    ranked = counted.withColumn("rank", F.row_number().over(kind.orderBy(F.col("count").desc(), "gram"))) \
+        .withColumn("score", F.log1p(F.col("count") / F.sum("count").over(kind) / FLOOR))
+    table = ranked.where(F.col("rank") <= kept).select("n", "gram", "lang", "score").toArrow() \
+        .sort_by([("n", "ascending"), ("gram", "ascending"), ("lang", "ascending")])
+    return _model(table)
+
+
+def _model(table: pa.Table) -> LanguageModel:
+    """The model of sorted rows ``n, gram, lang, score``."""
+    lengths, grams = table["n"].to_pylist(), table["gram"].to_pylist()
+    languages = sorted(set(table["lang"].to_pylist()))
+    number = {lang: i for i, lang in enumerate(languages)}
+    entries: dict[int, dict[str, int]] = {n: {} for n in (0, *NGRAMS)}
+    starts = []
+    for row, (n, gram) in enumerate(zip(lengths, grams)):
+        if gram not in entries[n]:
+            entries[n][gram] = len(starts)
+            starts.append(row)
+    return LanguageModel(languages, entries, np.array([*starts, table.num_rows]),
+                         np.array([number[x] for x in table["lang"].to_pylist()], np.int64), table["score"].to_numpy())
 
 
 def identify_language(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
@@ -129,7 +187,7 @@ def identify_language(spark: SparkSession, text: Column, model: LanguageModel) -
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
+        return pd.DataFrame(list(shared.value.predict(texts)), columns=["lang", "score"])
 
     return predict(text)
 

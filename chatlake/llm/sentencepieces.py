@@ -35,7 +35,7 @@ BEYOND = 1 << 24
 # of a word from which on a heap picks its next pair.
 MEMORY_WORDS = 300_000
 BLOCK_CHARS = 1_000_000
-BLOCK_CELLS = 1_000_000
+BLOCK_CELLS = 200_000
 LONG_WORD = 64
 
 
