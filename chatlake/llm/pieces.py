@@ -70,17 +70,36 @@ BLOCK_CHARS = 2_000_000
 MEMORY_PIECES = 300_000
 
 
+class WordMemory:
+    """Encodings of the words of the last texts: up to ``limit`` in ``recent``, and those from before.
+
+    A word that comes again moves to ``recent``. When that is full, it replaces the older words.
+    """
+
+    def __init__(self, limit: int = MEMORY_PIECES):
+        self._limit, self.recent, self._older = limit, {}, {}
+
+    def missing(self, words: set[str]) -> list[str]:
+        """The words without an encoding; all others are in ``recent`` afterwards."""
+        if len(self.recent) > self._limit:
+            self._older, self.recent = self.recent, {}
+        absent = words - self.recent.keys()
+        again = absent & self._older.keys()
+        self.recent.update([(w, self._older[w]) for w in again])
+        return list(absent - again)
+
+
 class PieceMemory:
     """Encodings of pieces, filled block by block by ``encode_pieces``.
 
     ``encode_pieces`` maps a list of distinct pieces (with their leading blank) to the bytes of
-    their ids; ``encode_whole`` does the same for one text of any form. The memory starts anew when
-    it holds more than ``MEMORY_PIECES`` pieces, so it stays bounded on any corpus.
+    their ids; ``encode_whole`` does the same for one text of any form. The memory stays bounded on
+    any corpus.
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], encode_whole: Callable[[str], bytes]):
         self._encode_pieces, self._encode_whole = encode_pieces, encode_whole
-        self._known: dict[str, bytes] = {}
+        self._memory = WordMemory()
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order; none for None."""
@@ -97,12 +116,9 @@ class PieceMemory:
     def _encode_block(self, block: list[str]) -> Iterator[bytes]:
         # a leading blank makes the first piece like all others; its own encoding is done apart
         split = [None if _INSIDE_SPACE.search(t) or t[:1].isspace() else t.split(" ") for t in block]
-        if len(self._known) > MEMORY_PIECES:
-            self._known.clear()
-        known = self._known
-        missing = set().union(*[pieces[1:] for pieces in split if pieces]) - known.keys()
+        new = self._memory.missing(set().union(*[pieces[1:] for pieces in split if pieces]))
+        known = self._memory.recent
         firsts = {pieces[0] for pieces in split if pieces}
-        new = list(missing)
         known.update(zip(new, self._encode_pieces([" " + p for p in new])))
         first = dict(zip(firsts, self._encode_pieces(list(firsts))))
         for text, pieces in zip(block, split):

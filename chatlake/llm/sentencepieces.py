@@ -13,16 +13,16 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.llm.bpe import tokenizer_file
-from chatlake.llm.pieces import PairTable
+from chatlake.llm.pieces import PairTable, WordMemory
 
 MARK = "▁"
 _WORDS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
@@ -31,9 +31,8 @@ _NONE = 1 << 40
 # Symbols of characters that are no piece: this number and their code point.
 BEYOND = 1 << 24
 
-# Words that a worker remembers, characters of text and array cells worked on at once, and the length
-# of a word from which on a heap picks its next pair.
-MEMORY_WORDS = 300_000
+# Characters of text and array cells worked on at once, and the length of a word from which on a heap
+# picks its next pair.
 BLOCK_CHARS = 1_000_000
 BLOCK_CELLS = 200_000
 LONG_WORD = 64
@@ -115,7 +114,7 @@ class SentencePieces:
                 self._surface.append(p.piece.replace(MARK, " ").encode())
             else:
                 self._surface.append(b"" if p.type == kind.CONTROL else model.trainer_spec.unk_surface.encode())
-        self._memory: dict[str, bytes] = {}
+        self._memory = WordMemory()
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """The normalised text, and for each of its characters the byte of ``text`` where it starts.
@@ -257,27 +256,14 @@ class SentencePieces:
                 symbols, lengths = ids, spread
             ends = (np.cumsum(sizes) * 4).tolist()
             packed = (symbols << 8 | lengths).astype(np.int32).tobytes()
-            self._memory.update(zip(some, [packed[a:b] for a, b in zip([0, *ends], ends)]))
+            self._memory.recent.update(zip(some, [packed[a:b] for a, b in zip([0, *ends], ends)]))
 
-    def encode(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text its ids, and for each id the byte of the text where its piece ends."""
-        block: list[str] = []
-        size = 0
-        for text in texts:
-            block.append(text)
-            size += len(text)
-            if size >= BLOCK_CHARS:
-                yield from self._encode_block(block)
-                block, size = [], 0
-        yield from self._encode_block(block)
-
-    def _encode_block(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         normal = list(map(self.normalise, texts))
         words = [_WORDS.findall(n) for n, _ in normal]
-        memory = self._memory
-        if len(memory) > MEMORY_WORDS:
-            memory.clear()
-        self._remember(list(set().union(*words).difference(memory)))
+        self._remember(self._memory.missing(set().union(*words)))
+        memory = self._memory.recent
         for (_, starts), own in zip(normal, words):
             packed = np.frombuffer(b"".join(map(memory.__getitem__, own)), np.int32)
             yield packed >> 8, starts[np.cumsum(packed & 0xFF)]
@@ -300,38 +286,36 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *parts]))
 
 
-def encode_pieces(text: Column, model_file: bytes) -> Column:
-    """``struct<ids: array<int>, ends: array<int>>`` of a whole text; without ids for NULL or an empty text.
-
-    ``ends`` holds the byte of the UTF-8 text behind each piece; a piece starts where the one before it
-    ends. Of a character spelled out in bytes, the last one has the span.
-    """
-    @F.arrow_udf("ids array<int>, ends array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(model_file)
-        found = list(codec.encode(t.as_py() or "" for t in texts))
-        return pa.StructArray.from_arrays([_lists([f[0] for f in found]), _lists([f[1] for f in found])], ["ids", "ends"])
-
-    return encode(text)
-
-
-def decode_pieces(ids: Column, model_file: bytes) -> Column:
-    """The text that an array of ids stands for; NULL for NULL."""
-    @F.arrow_udf("string")
-    def decode(values: pa.Array) -> pa.Array:
-        codec = _codec(model_file)
-        return pa.array([codec.decode(v.values.to_numpy()) if v.is_valid else None for v in values], pa.string())
-
-    return decode(ids)
+def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Consecutive rows of a batch with about ``BLOCK_CHARS`` of text, and their texts."""
+    start, size, texts = 0, 0, []
+    for row, text in enumerate(batch["text"], 1):
+        texts.append(text.as_py() or "")
+        size += len(texts[-1])
+        if size >= BLOCK_CHARS or row == batch.num_rows:
+            yield batch.slice(start, row - start), texts
+            start, size, texts = row, 0, []
 
 
 def encode_documents(docs: DataFrame, model_file: bytes) -> DataFrame:
     """``doc_id, ids, ends, decoded`` for every row of ``docs``; repeated rows get equal results.
 
-    Other columns of ``docs`` are not read.
+    ``ids`` holds the pieces of the whole text, and ``ends`` the byte of the UTF-8 text behind each;
+    a piece starts where the one before it ends. Of a character spelled out in bytes, the last one has
+    the span. ``decoded`` is the text that the ids stand for. A NULL or empty text has no ids. Other
+    columns of ``docs`` are not read.
     """
-    return docs.select("doc_id", encode_pieces(F.col("text"), model_file).alias("p")) \
-        .select("doc_id", "p.ids", "p.ends", decode_pieces(F.col("p.ids"), model_file).alias("decoded"))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(model_file)
+        for batch in batches:
+            for rows, texts in _blocks(batch):
+                found = list(codec.encode(texts))
+                ids, ends = ([f[i] for f in found] for i in (0, 1))
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], _lists(ids), _lists(ends), pa.array(map(codec.decode, ids), pa.string())],
+                                                 ["doc_id", "ids", "ends", "decoded"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>, ends array<int>, decoded string")
 
 
 def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
