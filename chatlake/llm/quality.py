@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.llm.text import SPACES, spaced
-from chatlake.session import shared_dir
+from chatlake.session import new_output_dir, shared_dir
 
 # Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -210,13 +210,15 @@ def assess_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) ->
 def keep_good_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """The rows of ``docs`` that pass the quality rules, unchanged.
 
-    Rows are recognised by ``doc_id`` and text, so rows without an id, or with a repeated one, are
-    judged each on its own.
+    Rows and their statistics are written once, so that no row has to be found again by a join. The
+    profiles need only the statistics, which are columns of their own.
     """
-    keyed = docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("row_hash"))
-    bad = assess_quality(keyed, limits).where(~F.col("kept")).select(F.col("doc_id").alias("_doc"), F.col("row_hash").alias("_hash"))
-    same = (F.xxhash64("text") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc"))
-    return docs.join(bad, same, "left_anti")
+    spark = docs.sparkSession
+    out = new_output_dir(spark, "quality_rules")
+    text_features(docs.select("lang", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))) \
+        .drop("text").write.parquet(out)
+    features = spark.read.parquet(out)
+    return judge_quality(features, language_profiles(features), limits).where("kept").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,11 +169,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     its own. Rows without an id are all kept.
     """
     own = F.struct("doc_id", "text_hash")
-    repeats = _grouped(docs.where(F.col("doc_id").isNotNull()), shingle_words, max_bits) \
-        .where(own != F.col("first")).select("doc_id", F.col("text_hash").alias("_hash"))
-    named = docs.where(F.col("doc_id").isNotNull()).withColumn("_hash", F.xxhash64("text")) \
-        .dropDuplicates(["doc_id", "_hash"]).join(repeats, ["doc_id", "_hash"], "left_anti")
-    return named.select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    with_id = docs.where(F.col("doc_id").isNotNull())
+    repeats = _grouped(with_id, shingle_words, max_bits).where(own != F.col("first")).select("doc_id", "text_hash")
+    # the whole row travels as one column, so its own columns may have any name
+    named = with_id.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id",
+                           F.xxhash64("text").alias("text_hash")) \
+        .dropDuplicates(["doc_id", "text_hash"]).join(repeats, ["doc_id", "text_hash"], "left_anti")
+    return named.select("row.*").unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
