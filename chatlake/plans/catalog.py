@@ -39,6 +39,7 @@ JOBS: dict[str, Job] = {
     "find_blocked_deletes": integrity.find_blocked_deletes,
     "erase_users": integrity.erase_users,
     "apply_user_changes": integrity.apply_user_changes,
+    "build_account_history": integrity.build_account_history,
     "find_duplicate_pairs_v3": integrity.find_duplicate_pairs_v3,
     "find_orphans_v3": integrity.find_orphans_v3,
     "erase_users_v3": integrity.erase_users_v3,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chatlake.operators import changes as ch
 from chatlake.operators import erasure as er
 from chatlake.operators import integrity as ig
+from chatlake.operators.history import account_history
 from chatlake.schemas import (SCHEMAS, V3_FOREIGN_KEYS, V3_PAIR_KEY, V4_FOREIGN_KEYS, V4_SPECS, V4_UNIQUE_KEYS)
 from chatlake.session import new_output_dir
 from chatlake.sources import read_tables, write_snapshot
@@ -139,6 +140,14 @@ def apply_user_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.schema(SCHEMAS["users"]).parquet(f"{out_dir}/users")
 
 
+def build_account_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version that each account's name, email and image went through, with the time it was valid."""
+    out_dir = out_dir or new_output_dir(spark, "build_account_history")
+    t = read_tables(spark, data_dir, ["users", "user_changes"])
+    write_snapshot(account_history(t["users"], t["user_changes"]), f"{out_dir}/history")
+    return spark.read.parquet(f"{out_dir}/history")
+
+
 def find_duplicate_pairs_v3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered v3 user pairs held by more than one conversation."""
     chats = read_tables(spark, data_dir, ["chats_v3"])["chats_v3"]

@@ -10,9 +10,12 @@ import re
 
 import pytest
 
+from chatlake.operators.audit import audit_tokens
 from chatlake.plans.accounts import TOKEN_SECRET
 from chatlake.plans.catalog import JOBS
+from chatlake.schemas import ME_ROUTE
 from tests.compare import duck_connection
+from tests.rows import T0, table, uid
 
 
 def _b64(part: str) -> bytes:
@@ -35,8 +38,10 @@ def _reason(token, ts_seconds, user_ids, secret=TOKEN_SECRET):
     mac = hmac.new(secret.encode(), f"{parts[0]}.{parts[1]}".encode(), hashlib.sha256).digest()
     if base64.urlsafe_b64encode(mac).rstrip(b"=").decode() != parts[2]:
         return "invalid"
-    exp = payload.get("exp")
-    if isinstance(exp, (int, float)) and not isinstance(exp, bool) and ts_seconds >= exp:
+    exp = payload.get("exp", math.inf)
+    if not isinstance(exp, (int, float)) or isinstance(exp, bool):
+        return "invalid"
+    if ts_seconds >= exp:
         return "expired"
     claim = payload.get("id")
     if claim is None or claim == "":
@@ -59,3 +64,19 @@ def test_token_audit_matches_model(spark, data_root, which):
     got = {r.seq: r.reason for r in JOBS["audit_tokens"](spark, path).collect()}
     diff = {s: (got.get(s), want[s]) for s in want if got.get(s) != want[s]}
     assert not diff and len(got) == len(want), list(diff.items())[:10]
+
+
+def made_up_token(**claims):
+    """A token signed like the recorded ones."""
+    part = lambda data: base64.urlsafe_b64encode(data).rstrip(b"=").decode()
+    signed = f'{part(json.dumps({"alg": "HS256"}).encode())}.{part(json.dumps(claims).encode())}'
+    return f"{signed}.{part(hmac.new(TOKEN_SECRET.encode(), signed.encode(), hashlib.sha256).digest())}"
+
+
+def test_an_expiry_that_is_no_number_is_invalid(spark):
+    cases = [("9999999999", "invalid"), ("soon", "invalid"), (None, "invalid"), (True, "invalid"), ([1], "invalid"), ({}, "invalid"),
+             (9999999999, "ok"), (9999999999.5, "ok"), (1e300, "ok"), (5, "expired"), (0.5, "expired"), (-1, "expired")]
+    calls = [{"seq": i, "ts": T0, "route": ME_ROUTE, "authorization": made_up_token(id=uid(1), exp=exp)} for i, (exp, _) in enumerate(cases)]
+    calls.append({"seq": len(cases), "ts": T0, "route": ME_ROUTE, "authorization": made_up_token(id=uid(1))})
+    got = audit_tokens(table(spark, "api_calls", calls), table(spark, "users", [{"id": uid(1)}]), TOKEN_SECRET).collect()
+    assert {r.seq: r.reason for r in got} == dict(enumerate([*(reason for _, reason in cases), "ok"]))
