@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlake.plans import accounts, chat, integrity, logs, migration, traffic
+from chatlake.plans import accounts, chat, integrity, logs, migration, repair, traffic
 from chatlake.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -36,6 +36,7 @@ JOBS: dict[str, Job] = {
     "find_orphans": integrity.find_orphans,
     "integrity_audit": integrity.integrity_audit,
     "ingest_chat_snapshot": integrity.ingest_chat_snapshot,
+    "repair_chat_snapshot": repair.repair_chat_snapshot,
     "find_blocked_deletes": integrity.find_blocked_deletes,
     "erase_users": integrity.erase_users,
     "apply_user_changes": integrity.apply_user_changes,
