@@ -46,6 +46,7 @@ JOBS: dict[str, Job] = {
     "erase_users_v3": integrity.erase_users_v3,
     # chat analytics
     "unread_counts": chat.unread_counts,
+    "build_inboxes": chat.build_inboxes,
     "conversation_timeline": chat.conversation_timeline,
     "chat_activity_daily": chat.chat_activity_daily,
     "chat_member_counts": chat.chat_member_counts,
@@ -64,6 +65,7 @@ JOBS: dict[str, Job] = {
     "classify_errors": logs.classify_errors,
     "build_log_records": logs.build_log_records,
     "write_logs": logs.write_logs,
+    "ingest_log_files": logs.ingest_log_files,
     "error_log_daily": logs.error_log_daily,
     "statement_load_per_route": logs.statement_load_per_route,
     "ingest_api_calls": logs.ingest_api_calls,

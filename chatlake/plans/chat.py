@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.functions.calendar import utc_date
-from chatlake.operators import chat
+from chatlake.operators import chat, inbox
 from chatlake.operators.approx import approx_distinct
 from chatlake.operators.graph import connected_components
 from chatlake.sources import read_table, read_tables
@@ -18,6 +18,12 @@ def unread_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.unread_counts(t["chat_members"], t["messages"])
 
 
+def build_inboxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member's conversation list, newest first, with its last visible message and the unread count."""
+    t = read_tables(spark, data_dir, ["chat_members", "chats", "messages"])
+    return inbox.build_inboxes(t["chat_members"], t["chats"], t["messages"])
+
+
 def conversation_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible messages of each conversation in display order, with their position."""
     return chat.conversation_timeline(read_table(spark, data_dir, "messages"))

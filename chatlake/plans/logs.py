@@ -10,6 +10,7 @@ from chatlake.functions.redaction import redact_map
 from chatlake.operators import logs as lg
 from chatlake.operators.accounts import calls_for_route
 from chatlake.operators.dedupe import distinct_rows
+from chatlake.operators.log_files import RECORD_TYPES, parse_log_lines, read_log_lines
 from chatlake.operators.traffic import statement_load
 from chatlake.operators.traffic import statement_orphans_daily as statement_orphans
 from chatlake.schemas import ROUTE_FIELDS
@@ -77,6 +78,28 @@ def write_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return count_log_lines(spark, f"{out_dir}/logs")
 
 
+def ingest_logs(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Read the log files below ``path`` back into typed records; a rerun replaces the output.
+
+    ``<out_dir>/records/kind=<kind>/`` holds one table per kind of record, and ``<out_dir>/quarantine/``
+    the lines that are no record, with the file they stand in.
+    """
+    lines = read_log_lines(spark, path)
+    parsed = parse_log_lines(lines)
+    write_snapshot(parsed.where(F.col("kind").isNotNull()).drop("line", "file_name"), f"{out_dir}/records", partition_by=["kind"])
+    write_snapshot(parsed.where(F.col("kind").isNull()).select("line", "file_name"), f"{out_dir}/quarantine")
+    schema = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
+    return spark.read.schema(schema).parquet(f"{out_dir}/records").select(*RECORD_TYPES)
+
+
+def ingest_log_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every record of the written JSON-lines log files, typed; broken lines are set aside."""
+    out_dir = out_dir or new_output_dir(spark, "ingest_log_files")
+    t = read_tables(spark, data_dir, LOG_SOURCES)
+    write_log_files(lg.build_log_records(t["requests"], t["db_statements"], t["failures"]), f"{out_dir}/logs")
+    return ingest_logs(spark, f"{out_dir}/logs", out_dir)
+
+
 def statement_load_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements and distinct requests per request route and statement text."""
     t = read_tables(spark, data_dir, ["db_statements", "requests"])
