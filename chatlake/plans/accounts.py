@@ -15,12 +15,13 @@ from chatlake.functions.calendar import utc_date
 from chatlake.functions.passwords import Hasher, sha256_hasher
 from chatlake.operators import accounts as acc
 from chatlake.operators import audit
+from chatlake.operators.reconcile import expected_statuses, served_statuses
 from chatlake.operators.traffic import latency_by_reason
 from chatlake.operators.validation import validate_logins as _validate_logins
 from chatlake.operators.validation import validate_registrations as _validate_registrations
 from chatlake.schemas import USERS
 from chatlake.session import new_output_dir, path_exists
-from chatlake.sources import read_table, read_tables
+from chatlake.sources import read_table, read_tables, write_snapshot
 
 # Secret the recorded session tokens were signed with.
 TOKEN_SECRET = "chat-fixture-secret-7f3a"
@@ -169,3 +170,18 @@ def token_usage_daily(spark: SparkSession, data_dir: str, secret: str = TOKEN_SE
     out = audit.audit_tokens(acc.me_calls(t["api_calls"]), t["users"], secret)
     return (out.groupBy(utc_date(F.col("ts")).alias("day"), "reason")
             .agg(F.count("*").alias("n"), F.count_distinct("user_id").alias("users")))
+
+
+def reconcile_served_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None, secret: str = TOKEN_SECRET) -> DataFrame:
+    """How often each route served which status where the account rules call for which.
+
+    ``compared/`` holds every call with both statuses, and ``differing/`` the ones to look into.
+    """
+    out_dir = out_dir or new_output_dir(spark, "reconcile_served_outcomes")
+    t = read_tables(spark, data_dir, ["api_calls", "users", "call_requests", "requests"])
+    expected = expected_statuses(t["api_calls"], t["users"], secret)
+    write_snapshot(served_statuses(expected, t["call_requests"], t["requests"]), f"{out_dir}/compared")
+    compared = spark.read.parquet(f"{out_dir}/compared")
+    differing = compared.where(F.col("served_status") != F.col("expected_status"))
+    write_snapshot(differing.select("seq", "request_id", "expected_status", "served_status"), f"{out_dir}/differing")
+    return compared.groupBy("route", "expected_status", "served_status").agg(F.count_distinct("seq").alias("calls"))

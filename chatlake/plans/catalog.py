@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlake.plans import accounts, chat, integrity, logs, migration, repair, traffic
+from chatlake.plans import accounts, chat, integrity, logs, migration, privacy, repair, traffic
 from chatlake.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -30,6 +30,7 @@ JOBS: dict[str, Job] = {
     "audit_tokens": accounts.audit_tokens,
     "token_outcome_counts": accounts.token_outcome_counts,
     "token_usage_daily": accounts.token_usage_daily,
+    "reconcile_served_outcomes": accounts.reconcile_served_outcomes,
     # integrity, erasure, change merge
     "check_columns": integrity.check_columns,
     "find_duplicate_keys": integrity.find_duplicate_keys,
@@ -37,6 +38,7 @@ JOBS: dict[str, Job] = {
     "integrity_audit": integrity.integrity_audit,
     "ingest_chat_snapshot": integrity.ingest_chat_snapshot,
     "repair_chat_snapshot": repair.repair_chat_snapshot,
+    "export_personal_data": privacy.export_personal_data,
     "find_blocked_deletes": integrity.find_blocked_deletes,
     "erase_users": integrity.erase_users,
     "apply_user_changes": integrity.apply_user_changes,
