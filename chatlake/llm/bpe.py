@@ -12,15 +12,16 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlake.llm.pieces import SPLIT_PATTERN, PairTable, PieceMemory
+from chatlake.llm.pieces import SPLIT_PATTERN, PairTable, PieceMemory, text_blocks
 
 # No merge: larger than any (rank, position).
 _NONE = np.iinfo(np.int64).max
@@ -152,28 +153,6 @@ def _codec(rank_file: bytes) -> SegmentTreeBpe:
     return SegmentTreeBpe(rank_file)
 
 
-def encode_text(text: Column, rank_file: bytes) -> Column:
-    """Token ids of ``text`` as binary: little-endian unsigned 32-bit integers, without special tokens.
-
-    A NULL or empty text has no ids. Texts of any length are encoded whole.
-    """
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(_codec(rank_file).memory.encode(texts)), index=texts.index, dtype=object)
-
-    return encode(text)
-
-
-def decode_ids(ids: Column, rank_file: bytes) -> Column:
-    """The bytes that the ids of ``encode_text`` stand for; NULL for NULL."""
-    @F.pandas_udf("binary")
-    def decode(values: pd.Series) -> pd.Series:
-        codec = _codec(rank_file)
-        return pd.Series([None if v is None else codec.decode(v) for v in values], index=values.index, dtype=object)
-
-    return decode(ids)
-
-
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -182,12 +161,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """``doc_id, n_tokens, token_ids, decoded`` for every row of ``docs``.
 
-    ``token_ids`` holds the ids and ``decoded`` the bytes they decode to, which equal the UTF-8
-    text. Repeated rows get equal results; other columns of ``docs`` are not read.
+    ``token_ids`` holds the ids of the whole text as little-endian unsigned 32-bit integers, without
+    special tokens, and ``decoded`` the bytes they decode to, which equal the UTF-8 text. A NULL or
+    empty text has no ids. Repeated rows get equal results; other columns of ``docs`` are not read.
     """
-    encoded = docs.select("doc_id", encode_text(F.col("text"), rank_file).alias("token_ids"))
-    return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
-                          decode_ids(F.col("token_ids"), rank_file).alias("decoded"))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(rank_file)
+        for batch in batches:
+            for rows, texts in text_blocks(batch):
+                ids = list(codec.memory.encode(texts))
+                yield pa.RecordBatch.from_arrays(
+                    [rows["doc_id"], pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
+                     pa.array(map(codec.decode, ids), pa.binary())], ["doc_id", "n_tokens", "token_ids", "decoded"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, n_tokens long, token_ids binary, decoded binary")
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

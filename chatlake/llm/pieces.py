@@ -16,6 +16,11 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+
+# Characters of text whose pieces are encoded together, and pieces that a worker remembers.
+BLOCK_CHARS = 2_000_000
+MEMORY_PIECES = 250_000
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -65,9 +70,18 @@ class PairTable:
 # A blank after white space that is followed by more white space or the end.
 _INSIDE_SPACE = re.compile(r" (?<=\s )(?=\s|\Z)")
 
-# Characters of text whose pieces are encoded together, and pieces that a worker remembers.
-BLOCK_CHARS = 2_000_000
-MEMORY_PIECES = 300_000
+def text_blocks(batch: pa.RecordBatch, chars: int = BLOCK_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Consecutive rows of a batch with about ``chars`` characters of text, and their texts ("" for NULL).
+
+    What is made of a block can be handed on before the next one, so long texts don't add up.
+    """
+    start, size, texts = 0, 0, []
+    for row, text in enumerate(batch["text"], 1):
+        texts.append(text.as_py() or "")
+        size += len(texts[-1])
+        if size >= chars or row == batch.num_rows:
+            yield batch.slice(start, row - start), texts
+            start, size, texts = row, 0, []
 
 
 class WordMemory:

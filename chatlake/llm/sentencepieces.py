@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.llm.bpe import tokenizer_file
-from chatlake.llm.pieces import PairTable, WordMemory
+from chatlake.llm.pieces import PairTable, WordMemory, text_blocks
 
 MARK = "▁"
 _WORDS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
@@ -286,17 +286,6 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *parts]))
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Consecutive rows of a batch with about ``BLOCK_CHARS`` of text, and their texts."""
-    start, size, texts = 0, 0, []
-    for row, text in enumerate(batch["text"], 1):
-        texts.append(text.as_py() or "")
-        size += len(texts[-1])
-        if size >= BLOCK_CHARS or row == batch.num_rows:
-            yield batch.slice(start, row - start), texts
-            start, size, texts = row, 0, []
-
-
 def encode_documents(docs: DataFrame, model_file: bytes) -> DataFrame:
     """``doc_id, ids, ends, decoded`` for every row of ``docs``; repeated rows get equal results.
 
@@ -308,7 +297,7 @@ def encode_documents(docs: DataFrame, model_file: bytes) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model_file)
         for batch in batches:
-            for rows, texts in _blocks(batch):
+            for rows, texts in text_blocks(batch, BLOCK_CHARS):
                 found = list(codec.encode(texts))
                 ids, ends = ([f[i] for f in found] for i in (0, 1))
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], _lists(ids), _lists(ends), pa.array(map(codec.decode, ids), pa.string())],
