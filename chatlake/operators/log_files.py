@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.operators.logs import ACCESS_MESSAGE, ERROR_MESSAGE, QUERY_MESSAGE
+from chatlake.session import path_exists
 
 RECORD_TYPES = {"kind": "string", "logged_at": "timestamp", "level": "string", "request_id": "string", "message": "string",
                 "method": "string", "path": "string", "ip": "string", "params": "map<string,string>", "status": "int",
@@ -17,7 +18,9 @@ _LINE = ("time string, level string, requestId string, message string, broken st
 
 
 def read_log_lines(spark: SparkSession, path: str, channel: str = "app") -> DataFrame:
-    """``line, log_date, file_name`` of one channel's log files; only its folders are listed."""
+    """``line, log_date, file_name`` of one channel's log files; only its folders are listed. No files give no lines."""
+    if not path_exists(spark, f"{path}/channel={channel}"):
+        return spark.createDataFrame([], "line string, log_date date, file_name string")
     lines = spark.read.schema("value string, log_date date").option("basePath", f"{path}/channel={channel}").text(f"{path}/channel={channel}")
     return lines.select(F.col("value").alias("line"), "log_date", F.col("_metadata.file_path").alias("file_name"))
 

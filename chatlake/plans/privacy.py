@@ -22,8 +22,12 @@ def write_archives(records: DataFrame, path: str) -> None:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``user_id, record_type, record_id, record`` from written archives."""
-    lines = spark.read.schema("value string, user_id string").text(path)
+    """``user_id, record_type, record_id, record`` from written archives, of which there may be none."""
+    if "user_id" in spark.read.text(path).columns:
+        # with its type declared, an id of digits stays as it is
+        lines = spark.read.schema("value string, user_id string").text(path)
+    else:
+        lines = spark.createDataFrame([], "value string, user_id string")
     return lines.select("user_id", F.from_json("value", "record_type string, record_id string, record string").alias("r")) \
         .select("user_id", "r.*")
 

@@ -39,3 +39,9 @@ def test_a_rerun_replaces_the_archives(spark, scratch):
     stored = json.loads(got["account"].record)
     assert dt.datetime.fromisoformat(stored["created_at"]) == at.astimezone(dt.timezone.utc) and "password" not in stored
     assert json.loads(got["message"].record)["content"] == text
+
+
+def test_no_account_asked(spark, scratch):
+    tables = {n: table(spark, n, []) for n in ("users", "chat_members", "messages", "user_changes")}
+    write_archives(personal_records(tables, spark.createDataFrame([], "user_id string")), scratch)
+    assert read_archives(spark, scratch).collect() == []

@@ -43,3 +43,8 @@ def test_as_many_records_as_were_built(spark, data_root, scratch):
     assert got.count() == records_of(spark, path).count()
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 0
     assert got.where("kind is null or logged_at is null or level is null").count() == 0
+
+
+def test_no_records(spark, scratch):
+    write_log_files(build_log_records(*[table(spark, n, []) for n in LOG_SOURCES]), f"{scratch}/logs")
+    assert ingest_logs(spark, f"{scratch}/logs", f"{scratch}/out").collect() == []
