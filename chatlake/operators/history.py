@@ -7,6 +7,8 @@ is carried forward on its own. A value set to NULL is carried like any other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,10 +38,11 @@ def update_versions(changes: DataFrame) -> DataFrame:
                         *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in SETTABLE_COLUMNS])
 
 
-def account_history(users: DataFrame, changes: DataFrame) -> DataFrame:
+def account_history(users: DataFrame, changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``user_id, version, name, email, image_url, valid_from, valid_to`` for each distinct users row.
 
     Version 1 holds the stored values; ``valid_from`` is NULL for it and ``valid_to`` for the last one.
+    ``keep`` names further columns of ``users`` to repeat in every version.
     """
     versions = update_versions(changes).select("user_id", "version", "valid_from", "valid_to",
                                                *[F.col(c).alias(f"_new_{c}") for c in SETTABLE_COLUMNS])
@@ -47,4 +50,4 @@ def account_history(users: DataFrame, changes: DataFrame) -> DataFrame:
     return joined.select(
         F.col("id").alias("user_id"), F.coalesce("version", F.lit(1)).alias("version"),
         *[F.when(F.col(f"_new_{c}").isNotNull(), F.col(f"_new_{c}.value")).otherwise(F.col(c)).alias(c) for c in SETTABLE_COLUMNS],
-        "valid_from", "valid_to")
+        "valid_from", "valid_to", *keep)

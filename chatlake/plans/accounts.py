@@ -15,6 +15,7 @@ from chatlake.functions.calendar import utc_date
 from chatlake.functions.passwords import Hasher, sha256_hasher
 from chatlake.operators import accounts as acc
 from chatlake.operators import audit
+from chatlake.operators.asof import audit_logins_as_of_call as _audit_logins_as_of_call
 from chatlake.operators.reconcile import expected_statuses, served_statuses
 from chatlake.operators.traffic import latency_by_reason
 from chatlake.operators.validation import validate_logins as _validate_logins
@@ -136,6 +137,12 @@ def audit_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("seq", "status", "message", "reason", "user_id")
 
 
+def audit_logins_as_of_call(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each recorded login call by the accounts as they were at the time of the call."""
+    t = read_tables(spark, data_dir, ["api_calls", "users", "user_changes"])
+    return _audit_logins_as_of_call(acc.login_calls(t["api_calls"]), t["users"], t["user_changes"])
+
+
 def login_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login calls per outcome reason; calls whose email several accounts share are left out."""
     t = read_tables(spark, data_dir, ["api_calls", "users"])

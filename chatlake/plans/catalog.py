@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
     "lookup_users_by_email": accounts.lookup_users_by_email,
     "lookup_users_by_id": accounts.lookup_users_by_id,
     "audit_logins": accounts.audit_logins,
+    "audit_logins_as_of_call": accounts.audit_logins_as_of_call,
     "login_outcome_counts": accounts.login_outcome_counts,
     "audit_tokens": accounts.audit_tokens,
     "token_outcome_counts": accounts.token_outcome_counts,
