@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlake.plans import accounts, chat, integrity, logs, migration, privacy, repair, traffic
+from chatlake.streaming import account_store
 from chatlake.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -93,6 +94,7 @@ JOBS: dict[str, Job] = {
     "stream_login_audit": streams.stream_login_audit_job,
     "stream_token_audit": streams.stream_token_audit_job,
     "stream_logs": streams.stream_logs_job,
+    "stream_account_changes": account_store.stream_account_changes_job,
     "login_failure_bursts": streams.login_failure_bursts_job,
     "requests_per_ip_minute": streams.requests_per_ip_minute_job,
 }

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 # Files that one micro-batch takes; a backlog is worked off in several batches.
@@ -31,3 +32,12 @@ def open_stream(spark: SparkSession, location: str, schema: T.StructType,
         folder, name = location.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(location)
+
+
+def start_stream(df_writer: DataStreamWriter, available_now: bool, processing_time: str | None) -> StreamingQuery:
+    """Start a stream that stops after everything available, or runs every ``processing_time``."""
+    if available_now:
+        df_writer = df_writer.trigger(availableNow=True)
+    elif processing_time:
+        df_writer = df_writer.trigger(processingTime=processing_time)
+    return df_writer.start()

@@ -39,7 +39,7 @@ from chatlake.plans.accounts import TOKEN_SECRET
 from chatlake.schemas import LOGIN_ROUTE, ME_ROUTE, REGISTER_ROUTE, SCHEMAS, USERS
 from chatlake.session import new_output_dir, path_exists
 from chatlake.sources import load_table, table_path
-from chatlake.sources.streams import open_stream
+from chatlake.sources.streams import open_stream, start_stream
 
 USER_COLUMNS = [f.name for f in USERS.fields]
 
@@ -52,14 +52,6 @@ BURST_MIN_FAILURES = 5
 LOG_BUCKETS = 4
 
 
-def _start(df_writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
-    if available_now:
-        df_writer = df_writer.trigger(availableNow=True)
-    elif processing_time:
-        df_writer = df_writer.trigger(processingTime=processing_time)
-    return df_writer.start()
-
-
 def calls_stream(spark: SparkSession, location: str, route: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
     """Captured calls of one route as a stream, replayed deliveries dropped (state keyed on seq)."""
@@ -102,7 +94,7 @@ def stream_registrations(spark: SparkSession, calls_location: str, users_path: s
     calls = calls_stream(spark, calls_location, REGISTER_ROUTE, max_files_per_trigger)
     writer = calls.writeStream.foreachBatch(registration_batch(users_path, out_dir, now, hasher)) \
         .option("checkpointLocation", checkpoint)
-    return _start(writer, available_now, processing_time)
+    return start_stream(writer, available_now, processing_time)
 
 
 def registration_stream_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -129,7 +121,7 @@ def stream_login_audit(spark: SparkSession, calls_location: str, users: DataFram
     calls = calls_stream(spark, calls_location, LOGIN_ROUTE, max_files_per_trigger)
     out = audit.audit_logins(calls, users).select("seq", "status", "message", "reason", "user_id")
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out_path)
-    return _start(writer, available_now, processing_time)
+    return start_stream(writer, available_now, processing_time)
 
 
 def stream_token_audit(spark: SparkSession, calls_location: str, users: DataFrame, out_path: str, checkpoint: str,
@@ -139,7 +131,7 @@ def stream_token_audit(spark: SparkSession, calls_location: str, users: DataFram
     calls = calls_stream(spark, calls_location, ME_ROUTE, max_files_per_trigger)
     out = audit.audit_tokens(calls, users, secret).select("seq", "status", "message", "reason", "user_id")
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out_path)
-    return _start(writer, available_now, processing_time)
+    return start_stream(writer, available_now, processing_time)
 
 
 def stream_login_audit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -175,7 +167,7 @@ def stream_logs(spark: SparkSession, requests_location: str, statements_location
     lines = lines.repartition("channel", "log_date", F.pmod(F.xxhash64("line"), F.lit(LOG_BUCKETS)))
     writer = lines.writeStream.format("text").partitionBy("channel", "log_date") \
         .option("checkpointLocation", checkpoint).option("path", out_path)
-    return _start(writer, available_now, processing_time)
+    return start_stream(writer, available_now, processing_time)
 
 
 def stream_logs_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -219,7 +211,7 @@ def stream_login_failure_bursts(spark: SparkSession, calls_location: str, users:
     counts = failed.groupBy("email", F.window("ts", BURST_WINDOW).alias("w")).agg(F.count("*").alias("failures"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_write_updates(out_path)) \
         .option("checkpointLocation", checkpoint)
-    return _start(writer, available_now, processing_time)
+    return start_stream(writer, available_now, processing_time)
 
 
 def login_failure_bursts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -254,7 +246,7 @@ def stream_requests_per_ip_minute(spark: SparkSession, requests_location: str, o
         .agg(F.count("*").alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_write_updates(out_path)) \
         .option("checkpointLocation", checkpoint)
-    return _start(writer, available_now, processing_time)
+    return start_stream(writer, available_now, processing_time)
 
 
 def read_requests_per_ip_minute(spark: SparkSession, path: str) -> DataFrame:
