@@ -11,7 +11,7 @@ micro-batch, gives the same final output as one uninterrupted run:
   deduplication, whose state lives in the checkpoint;
 * the registration import runs each micro-batch as a batch job in ``foreachBatch``
   and writes it under its batch id with overwrite, so a replay rewrites the same
-  folder; a later batch is checked against every account written by earlier ones;
+  folder; taken emails lie in buckets, so a batch reads only those of its own emails;
 * windowed counters keep their counts in state (no watermark, so late rows are still
   counted) and write only the counts each trigger changed, under its batch id; readers
   take the latest value per key.
@@ -37,21 +37,18 @@ from chatlake.operators import logs as lg
 from chatlake.operators.dedupe import row_digest
 from chatlake.plans.accounts import TOKEN_SECRET
 from chatlake.schemas import LOGIN_ROUTE, ME_ROUTE, REGISTER_ROUTE, SCHEMAS, USERS
-from chatlake.session import new_output_dir, path_exists
+from chatlake.session import new_output_dir
 from chatlake.sources import load_table, table_path
+from chatlake.sources.buckets import BucketedTable, bucketed_table_exists, create_bucketed_table
 from chatlake.sources.streams import open_stream, start_stream
 
 USER_COLUMNS = [f.name for f in USERS.fields]
-
+TAKEN_EMAILS_SCHEMA = "email string"
 
 # Length of the windows in which failed logins are counted, and the count that makes a burst.
 BURST_WINDOW = "10 minutes"
 BURST_MIN_FAILURES = 5
 
-# Files that a micro-batch of the log stream adds to a channel's day at most.
-LOG_BUCKETS = 4
-
-
 def calls_stream(spark: SparkSession, location: str, route: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
     """Captured calls of one route as a stream, replayed deliveries dropped (state keyed on seq)."""
@@ -62,26 +59,26 @@ def calls_stream(spark: SparkSession, location: str, route: str, max_files_per_t
 # --- registration import --------------------------------------------------------------
 
 
-def registration_batch(users_path: str, out_dir: str, now: datetime | None = None,
-                       hasher: Hasher = sha256_hasher) -> Callable[[DataFrame, int], None]:
+def registration_batch(out_dir: str, now: datetime | None = None, hasher: Hasher = sha256_hasher
+                       ) -> Callable[[DataFrame, int], None]:
     """The per-micro-batch registration import, for ``foreachBatch``.
 
     Writes ``<out>/outcomes/batch_id=N`` (seq, ts, status, message, user_id) and
-    ``<out>/users_added/batch_id=N`` (the new accounts), each with overwrite.
+    ``<out>/users_added/batch_id=N`` (the new accounts), each with overwrite. Taken emails are looked
+    up in ``<out>/taken_emails``, of which only the buckets of the batch's emails are read.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        existing = load_table(spark, users_path, USERS).select(*USER_COLUMNS)
-        added_root = f"{out_dir}/users_added"
-        if path_exists(spark, added_root):
-            earlier = spark.read.parquet(added_root).where(F.col("batch_id") < batch_id).select(*USER_COLUMNS)
-            existing = existing.unionByName(earlier)
+        taken = BucketedTable(spark, f"{out_dir}/taken_emails", "email", TAKEN_EMAILS_SCHEMA, batch_id)
+        calls = batch.persist()
+        emails = taken.read(taken.touched(calls.select("email")))
         stage = f"{out_dir}/outcomes/batch_id={batch_id}"
-        decided = acc.register_users(batch, existing, now, hasher)
-        decided.write.mode("overwrite").parquet(stage)
-        staged = spark.read.parquet(stage)
-        staged.where(F.col("status") == 201).select(*USER_COLUMNS) \
-            .write.mode("overwrite").parquet(f"{added_root}/batch_id={batch_id}")
+        acc.register_users(calls, emails, now, hasher).write.mode("overwrite").parquet(stage)
+        calls.unpersist()
+        added = spark.read.parquet(stage).where(F.col("status") == 201).select(*USER_COLUMNS)
+        added.write.mode("overwrite").parquet(f"{out_dir}/users_added/batch_id={batch_id}")
+        renewed = taken.read(taken.touched(added.select("email")))
+        taken.replace(renewed.unionByName(added.select("email")), batch_id)
 
     return process
 
@@ -90,9 +87,15 @@ def stream_registrations(spark: SparkSession, calls_location: str, users_path: s
                          max_files_per_trigger: int | None = None, available_now: bool = True,
                          processing_time: str | None = None, now: datetime | None = None,
                          hasher: Hasher = sha256_hasher) -> StreamingQuery:
-    """Start the registration import as a stream over the captured calls at ``calls_location``."""
+    """Start the registration import as a stream over the captured calls at ``calls_location``.
+
+    The emails of ``users_path`` are taken over once, when the stream first starts.
+    """
+    if not bucketed_table_exists(spark, f"{out_dir}/taken_emails"):
+        stored = acc.stored_emails(load_table(spark, users_path, USERS)).distinct()
+        create_bucketed_table(stored, f"{out_dir}/taken_emails", "email")
     calls = calls_stream(spark, calls_location, REGISTER_ROUTE, max_files_per_trigger)
-    writer = calls.writeStream.foreachBatch(registration_batch(users_path, out_dir, now, hasher)) \
+    writer = calls.writeStream.foreachBatch(registration_batch(out_dir, now, hasher)) \
         .option("checkpointLocation", checkpoint)
     return start_stream(writer, available_now, processing_time)
 
@@ -157,14 +160,21 @@ def stream_token_audit_job(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def stream_logs(spark: SparkSession, requests_location: str, statements_location: str, failures_location: str,
                 out_path: str, checkpoint: str, max_files_per_trigger: int | None = None,
-                available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Requests, statements and failures streams written as JSON lines by channel and UTC date."""
+                available_now: bool = True, processing_time: str | None = None,
+                files_per_day: int | None = None) -> StreamingQuery:
+    """Requests, statements and failures streams written as JSON lines by channel and UTC date.
+
+    ``files_per_day`` is how many tasks write a channel's day in one micro-batch, and so how many files
+    it gets at most. By default it is a fiftieth of the shuffle partitions, which grow with the cluster,
+    and four at least. More suit a backlog of few days, fewer one of many.
+    """
+    tasks = files_per_day or max(4, int(spark.conf.get("spark.sql.shuffle.partitions")) // 50)
     requests = open_stream(spark, requests_location, SCHEMAS["requests"], max_files_per_trigger)
     statements = open_stream(spark, statements_location, SCHEMAS["db_statements"], max_files_per_trigger)
     failures = open_stream(spark, failures_location, SCHEMAS["failures"], max_files_per_trigger)
     lines = lg.log_lines(lg.build_log_records(requests, statements, failures)).drop("log_ts")
     # one task per folder and bucket, so that a micro-batch adds few files to a folder
-    lines = lines.repartition("channel", "log_date", F.pmod(F.xxhash64("line"), F.lit(LOG_BUCKETS)))
+    lines = lines.repartition("channel", "log_date", F.pmod(F.xxhash64("line"), F.lit(tasks)))
     writer = lines.writeStream.format("text").partitionBy("channel", "log_date") \
         .option("checkpointLocation", checkpoint).option("path", out_path)
     return start_stream(writer, available_now, processing_time)
