@@ -1,9 +1,10 @@
 """Approximate nearest neighbours: one small-world graph per shard, with the shards' results merged.
 
 Vectors are dealt into shards by hash. Equal vectors enter a graph once: of each group of copies
-only the smallest ids can be in an answer, and a graph full of copies would not connect. Queries go
-to every shard in blocks; each shard's nearest candidates get their exact distance in double
-precision, and the best of all shards form the answer.
+only the smallest ids can be in an answer, and a graph full of copies would not connect. Each shard
+travels once, to the task that answers for it, and the queries follow it there in blocks. The nearest
+candidates of a shard get their exact distance in double precision, and the best of all shards form
+the answer.
 """
 
 from __future__ import annotations
@@ -61,25 +62,30 @@ def build_index(vectors: DataFrame, copies: int, links: int = 16, beam: int = 64
     return index, shards
 
 
-def _search_shard(row, count: int, beam: int) -> pd.DataFrame:
-    """Answers of one shard to one block of queries, with exact distances."""
-    vectors = np.frombuffer(row.vectors).reshape(-1, row.dim)
-    sizes = list(row.level_sizes)
-    table = np.frombuffer(row.links, np.int32).reshape(sum(sizes), -1)
-    graph = HnswGraph(vectors.astype(np.float32), np.split(table, np.cumsum(sizes)[:-1]))
-    ids, ends = np.frombuffer(row.ids, "<i8"), np.frombuffer(row.id_ends, "<i8")
-    begins = np.append(0, ends[:-1])
-    points, queries = np.stack(row.points).astype(np.float64), np.asarray(row.queries)
-    # one more than asked for, as the query itself may be among them
-    found = graph.search(points.astype(np.float32), count + 1, beam)
-    q, place = np.nonzero(found >= 0)
-    near = found[q, place]
-    score = np.sqrt(((vectors[near] - points[q]) ** 2).sum(1))
-    copies = ends[near] - begins[near]
-    at = np.repeat(begins[near], copies) + np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
-    out = pd.DataFrame({"query_id": queries[np.repeat(q, copies)], "vec_id": ids[at], "score": np.repeat(score, copies)})
-    out = out[out.query_id != out.vec_id].sort_values(["query_id", "score", "vec_id"])
-    return out.groupby("query_id").head(count)
+class _Shard:
+    """One shard of the index, ready to answer queries."""
+
+    def __init__(self, row):
+        self.key = row.dim, row.shard
+        self.vectors = np.frombuffer(row.vectors).reshape(-1, int(row.dim))
+        sizes = list(row.level_sizes)
+        table = np.frombuffer(row.links, np.int32).reshape(sum(sizes), -1)
+        self.graph = HnswGraph(self.vectors.astype(np.float32), np.split(table, np.cumsum(sizes)[:-1]))
+        self.ids, self.ends = np.frombuffer(row.ids, "<i8"), np.frombuffer(row.id_ends, "<i8")
+        self.begins = np.append(0, self.ends[:-1])
+
+    def answer(self, queries: np.ndarray, points: np.ndarray, count: int, beam: int) -> pd.DataFrame:
+        """The nearest found for each query, with exact distances."""
+        # one more than asked for, as the query itself may be among them
+        found = self.graph.search(points.astype(np.float32), count + 1, beam)
+        q, place = np.nonzero(found >= 0)
+        near = found[q, place]
+        score = np.sqrt(((self.vectors[near] - points[q]) ** 2).sum(1))
+        begins, copies = self.begins[near], self.ends[near] - self.begins[near]
+        at = np.repeat(begins, copies) + np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
+        out = pd.DataFrame({"query_id": queries[np.repeat(q, copies)], "vec_id": self.ids[at], "score": np.repeat(score, copies)})
+        out = out[out.query_id != out.vec_id].sort_values(["query_id", "score", "vec_id"])
+        return out.groupby("query_id").head(count)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10, beam: int = 128) -> DataFrame:
@@ -100,14 +106,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10,
         .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("q")) \
         .select("dim", F.col("q.vec_id").alias("queries"), F.col("q.embedding").alias("points"), "block",
                 F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    # every block meets every shard of its dimension; a row is one such meeting. The shard is part of
-    # the key, as the dimension alone would bring all meetings into one task
-    meetings = index.join(asked, ["dim", "shard"]).repartition("shard", "block")
+    # a shard has no block, so it sorts before the blocks of queries that it answers
+    meetings = index.withColumn("block", F.lit(None).cast("long")).unionByName(asked, allowMissingColumns=True) \
+        .repartition("dim", "shard").sortWithinPartitions("dim", "shard", F.col("block").asc_nulls_first())
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard = None
         for batch in batches:
             for row in batch.itertuples():
-                yield _search_shard(row, count, beam)
+                if row.vectors is not None:
+                    shard = _Shard(row)
+                elif shard is not None and shard.key == (row.dim, row.shard):
+                    yield shard.answer(np.asarray(row.queries), np.stack(row.points).astype(np.float64), count, beam)
 
     found = meetings.mapInPandas(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy("score", "vec_id")

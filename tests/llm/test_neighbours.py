@@ -44,7 +44,8 @@ def test_answers_with_copies_and_odd_vectors(spark, monkeypatch):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors).count() == 0
 
 
-def test_meetings_are_spread_by_shard(spark):
+def test_each_shard_travels_once_to_its_queries(spark):
     vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "vec_id long, embedding array<float>")
     plan = neighbours.nearest_neighbours(vectors, vectors)._jdf.queryExecution().optimizedPlan().toString()
-    assert re.search(r"Join Inner, .*\bshard#\d+ = shard#\d+", plan)
+    assert "Join" not in plan
+    assert re.search(r"RepartitionByExpression \[dim#\d+, shard#\d+\]", plan)
