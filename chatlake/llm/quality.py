@@ -5,7 +5,8 @@ digits, punctuation, symbols, white space) and one of common function words. Bot
 compared with the profile of the document's language by the Jensen-Shannon distance (base 2,
 0 for equal distributions, 1 for disjoint ones). The profiles are the pooled histograms of all
 documents of a language, so they follow the corpus; they hold about a hundred numbers per
-language and are passed to the second scan as literals. Short texts have unreliable
+language and are passed to the second scan as literals. A language whose pooled characters look like
+no written prose has only litter in this corpus; its documents are compared with prose instead. Short texts have unreliable
 histograms, so each comparison applies from a minimum length on.
 
 Everything here is built-in DataFrame functions.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from math import log2, sqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,15 @@ COMMON_WORDS = (
 CHAR_CLASSES = {"capital": "[A-Z]", "digit": "[0-9]", "punctuation": r"""[.,;:!?'"()\-]""",
                 "symbol": r"[#$%&*+/<=>@\[\]\\^_`{|}~]"}
 
+# Typical shares of the character classes in prose: plain Latin letters, Latin with many accented
+# letters, other scripts with spaces between words, and scripts without them.
+PROSE = (
+    {"small": 0.76, "space": 0.165, "punctuation": 0.03, "capital": 0.03, "digit": 0.01, "beyond_ascii": 0.004, "symbol": 0.001},
+    {"small": 0.56, "space": 0.18, "beyond_ascii": 0.2, "punctuation": 0.03, "capital": 0.02, "digit": 0.009, "symbol": 0.001},
+    {"beyond_ascii": 0.79, "space": 0.16, "punctuation": 0.03, "digit": 0.01, "small": 0.006, "capital": 0.003, "symbol": 0.001},
+    {"beyond_ascii": 0.94, "digit": 0.02, "space": 0.01, "punctuation": 0.01, "small": 0.01, "capital": 0.009, "symbol": 0.001},
+)
+
 REPEAT_WINDOW = 5
 
 
@@ -78,11 +89,20 @@ def _histograms(docs: DataFrame) -> DataFrame:
     return out.withColumn("_common", F.filter(F.concat(counts, F.array(other)), lambda e: e["n"] > 0))
 
 
-def language_profiles(features: DataFrame) -> dict[str, dict[str, dict[str, float]]]:
+def histogram_distance(p: Mapping[str, float], q: Mapping[str, float]) -> float:
+    """Jensen-Shannon distance (base 2) of two distributions."""
+    def half(a: Mapping[str, float], b: Mapping[str, float]) -> float:
+        return sum(x * log2(2 * x / (x + b.get(k, 0.0))) for k, x in a.items() if x > 0)
+
+    return sqrt(max(0.0, (half(p, q) + half(q, p)) / 2))
+
+
+def language_profiles(features: DataFrame, max_distance: float = QualityLimits.max_char_distance) -> dict[str, dict[str, dict[str, float]]]:
     """Pooled histograms per language: ``{lang: {"_chars": {key: share}, "_common": {key: share}}}``.
 
     ``features`` comes from ``text_features``; all its rows with a language count. The result
-    has one number per language and histogram key (about 80), whatever the size of the corpus.
+    has one number per language and histogram key (about 80), whatever the size of the corpus. Where
+    the characters are further than ``max_distance`` from all of ``PROSE``, the nearest of them stands in.
     """
     parts = [features.where(F.col("lang").isNotNull()).select("lang", F.lit(kind).alias("kind"), F.explode(kind).alias("e"))
              for kind in ("_chars", "_common")]
@@ -94,6 +114,10 @@ def language_profiles(features: DataFrame) -> dict[str, dict[str, dict[str, floa
         for hist in parts.values():
             total = sum(hist.values())
             hist.update({k: n / total for k, n in hist.items()})
+    for parts in profiles.values():
+        near = min(PROSE, key=lambda prose: histogram_distance(parts["_chars"], prose))
+        if parts["_chars"] and histogram_distance(parts["_chars"], near) > max_distance:
+            parts["_chars"] = dict(near)
     return profiles
 
 
@@ -204,7 +228,7 @@ def assess_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) ->
     """
     shared_dir(docs.sparkSession)
     features = text_features(docs).drop("text").checkpoint()
-    return judge_quality(features, language_profiles(features), limits)
+    return judge_quality(features, language_profiles(features, limits.max_char_distance), limits)
 
 
 def keep_good_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -218,7 +242,7 @@ def keep_good_documents(docs: DataFrame, limits: QualityLimits = QualityLimits()
     text_features(docs.select("lang", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))) \
         .drop("text").write.parquet(out)
     features = spark.read.parquet(out)
-    return judge_quality(features, language_profiles(features), limits).where("kept").select("row.*")
+    return judge_quality(features, language_profiles(features, limits.max_char_distance), limits).where("kept").select("row.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

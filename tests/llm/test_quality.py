@@ -58,3 +58,35 @@ def test_characters_beyond_ascii_count_once(spark):
     assert all(r.kept and r.char_distance < 0.01 for r in assess_quality(docs).collect())
     for r in text_features(docs).collect():
         assert {e.key: e.n for e in r["_chars"]} == {"space": 14, "beyond_ascii": 315}
+
+
+def test_a_language_of_litter_alone_is_rejected(spark):
+    rng = random.Random(9)
+    # made-up litter: every document of the language is digits and symbols
+    litter = [" ".join("".join(rng.choices("0123456789#$%&*+=<>", k=6)) for _ in range(80)) for _ in range(30)]
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in enumerate(litter)], "doc_id long, text string, lang string")
+    assert not any(r.kept for r in assess_quality(docs).collect())
+
+
+def test_distances_equal_plain_python(spark):
+    rng = random.Random(10)
+    vocab = ["the", "of", "and", "Été", "house", "river", "Anna,", "12", "walks", "quietly.", "x=1", "über"]
+    texts = [" ".join(rng.choices(vocab, [rng.random() for _ in vocab], k=100)) for _ in range(12)]
+    classes = {"capital": "[A-Z]", "digit": "[0-9]", "punctuation": r"""[.,;:!?'"()\-]""", "symbol": "=", "space": " ",
+               "beyond_ascii": r"[^\x00-\x7F]", "small": "[a-z]"}
+    chars = [{k: len(re.findall(p, t)) for k, p in classes.items()} for t in texts]
+    words = [{k: (t.split().count(k) if k else sum(w not in ("the", "of", "and") for w in t.split())) for k in ("the", "of", "and", "")}
+             for t in texts]
+
+    def distances(hists):
+        pool = {k: sum(h[k] for h in hists) for k in hists[0]}
+        share = lambda h: [n / sum(h.values()) for n in h.values()]
+        entropy = lambda p: -sum(x * math.log2(x) for x in p if x)
+        q = share(pool)
+        return [math.sqrt(max(0, entropy([(a + b) / 2 for a, b in zip(share(h), q)]) - (entropy(share(h)) + entropy(q)) / 2))
+                for h in hists]
+
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    for r in assess_quality(docs).collect():
+        assert abs(r.char_distance - distances(chars)[r.doc_id]) < 1e-6
+        assert abs(r.word_distance - distances(words)[r.doc_id]) < 1e-6
