@@ -11,16 +11,17 @@ the files can lie on any storage and survive lost executors.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlake.llm.bpe import read_ranks, tokenizer_file
-from chatlake.llm.pieces import PieceMemory
 from chatlake.session import new_output_dir
 
 # Ids after which a shard is closed (at the end of a document), and bits per counted block.
@@ -28,6 +29,13 @@ SHARD_TOKENS = 2_000_000
 BLOCK_BITS = 512
 END_ID = 2
 
+# Characters of text that are encoded together, and words that the library's model gets in one text.
+BLOCK_CHARS = 4_000_000
+GROUP_WORDS = 50
+
+# Kinds of characters; 0 stands for one not yet asked for.
+LETTER, NUMBER, MARK, SPACE, EDGE = range(1, 6)
+
 SHARD_SCHEMA = ("part int, shard int, first long, n_tokens long, doc_ids binary, null_ids binary, ends binary, bits int, "
                 "zeros binary, planes binary, ones binary")
 
@@ -44,13 +52,15 @@ class WaveletMatrix:
         words = -(-max(1, len(values)) // BLOCK_BITS) * (BLOCK_BITS // 64)
         planes = np.zeros((bits, words), np.uint64)
         zeros = np.zeros(bits, np.int64)
+        # half the memory to move, and positions are taken faster than a mask of random bits
+        values = values.astype(np.uint16 if bits <= 16 else values.dtype)
         for level in range(bits):
-            one = (values >> (bits - 1 - level) & 1).astype(bool)
+            one = (values & values.dtype.type(1 << (bits - 1 - level))).astype(bool)
             packed = np.packbits(one, bitorder="little")
             planes[level].view(np.uint8)[:len(packed)] = packed
-            low = values[~one]
+            low = np.flatnonzero(~one)
             zeros[level] = len(low)
-            values = np.concatenate([low, values[one]])
+            values = np.concatenate([values.take(low), values.take(np.flatnonzero(one))])
         per_block = np.bitwise_count(planes).reshape(bits, -1, BLOCK_BITS // 64).sum(2, dtype=np.uint32)
         ones = np.zeros((bits, per_block.shape[1] + 1), np.uint32)
         np.cumsum(per_block, axis=1, out=ones[:, 1:])
@@ -109,27 +119,123 @@ class WaveletMatrix:
         return out
 
 
-@lru_cache(maxsize=2)
-def _library_memory(tokenizer_json: bytes) -> PieceMemory:
-    """Encodes with the tokenizers library; special tokens' strings in a text are ordinary text."""
-    import os
+class LibraryEncoder:
+    """Encodes texts with the tokenizers library; special tokens' strings in a text are ordinary text.
 
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+    The library spends most of its time on following each character while it splits a text and
+    spells its bytes as letters. So a block of texts is split here, by arrays, and the library's
+    model joins the letters of each distinct word once, many words per call. Which characters are
+    letters, numbers or spaces is asked of the library.
+    """
 
-    tokenizer = Tokenizer.from_str(tokenizer_json.decode())
-    tokenizer.encode_special_tokens = True
+    def __init__(self, tokenizer_json: bytes):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        library = Tokenizer.from_str(tokenizer_json.decode())
+        model, splitter, vocabulary = library.model, library.pre_tokenizer, library.get_vocab(with_added_tokens=False)
+        alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+        if (library.normalizer or not isinstance(splitter, pre_tokenizers.ByteLevel) or splitter.add_prefix_space or not splitter.use_regex
+                or model.continuing_subword_prefix or model.end_of_word_suffix or not vocabulary.keys() >= set(alphabet)):
+            raise ValueError("only byte-level models that split by the usual pattern are supported")
+        self._split = splitter.pre_tokenize_str
+        # visible characters spell their own byte, letters from 256 on the other bytes in order
+        self._letters = np.zeros(256, "<u2")
+        self._letters[sorted(range(256), key=lambda b: chr(b) not in alphabet)] = list(map(ord, alphabet))
+        # no letter is a blank, so blanks can stand between words
+        self._joiner = Tokenizer(model)
+        self._joiner.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        self._lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._kinds = np.zeros(0x110000, np.uint8)
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each text and the end id, in order; None has the end id alone."""
+        block: list[str] = []
+        size = 0
+        for text in texts:
+            block.append(text or "")
+            size += len(block[-1])
+            if size >= BLOCK_CHARS:
+                yield from self._encode_block(block)
+                block, size = [], 0
+        if block:
+            yield from self._encode_block(block)
+
+    def _encode_block(self, block: list[str]) -> list[np.ndarray]:
+        text = "\0".join(block) + "\0"
+        chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        edges = np.cumsum([len(t) + 1 for t in block]) - 1
+        starts = np.flatnonzero(self._word_starts(chars, edges))
+        raw = text.encode()
+        offsets = starts if len(raw) == len(chars) else np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)[starts]
+        offsets = np.append(offsets, len(raw))
+        coded = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(raw)).dictionary_encode()
+        ids, sizes = self._encode_words(coded.dictionary)
+        # the end id comes last and stands at the edges
+        codes = coded.indices.to_numpy().copy()
+        last = np.searchsorted(starts, edges)
+        codes[last] = len(sizes)
+        ids, sizes = np.append(ids, np.uint32(END_ID)), np.append(sizes, 1)
+        count = sizes[codes]
+        ends = np.cumsum(count)
+        at = np.repeat((np.cumsum(sizes) - sizes)[codes] - ends + count, count) + np.arange(ends[-1])
+        return np.split(ids[at], ends[last[:-1]])
+
+    def _word_starts(self, chars: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Where matches of the split pattern start in texts that each end at an edge; an edge is a word of its own.
+
+            's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
+        """
+        kinds = self._kinds[chars]
+        if not kinds.all():
+            new = np.unique(chars[kinds == 0])
+            self._kinds[new] = list(map(self._kind, map(chr, new.tolist())))
+            kinds = self._kinds[chars]
+        kinds[edges] = EDGE
+        start = np.ones(len(chars), bool)
+        np.not_equal(kinds[1:], kinds[:-1], out=start[1:])
+        start[edges] = True
+        # the last space before something visible stands alone, and a blank belongs to what follows
+        space = np.flatnonzero((kinds[:-1] == SPACE) & (kinds[1:] != SPACE) & (kinds[1:] != EDGE))
+        start[space] = True
+        start[space[chars[space] == ord(" ")] + 1] = False
+        # short forms are cut off the letters behind them; every text has an edge behind it
+        quote = np.flatnonzero((chars == ord("'")) & start)
+        quote = quote[kinds[quote] != EDGE]
+        for form in ("s", "t", "re", "ve", "m", "ll", "d"):
+            found = quote[quote + len(form) < len(chars)]
+            for i, c in enumerate(form, 1):
+                found = found[chars[found + i] == ord(c)]
+            start[found + 1] = False
+            start[found + len(form) + 1] = True
+        return start
+
+    def _kind(self, char: str) -> int:
+        """Whether the library takes a character for a letter, a number, a mark or a space."""
+        return next((kind for kind, other in enumerate("a1!", LETTER) if len(self._split(other + char)) == 1), SPACE)
+
+    def _encode_words(self, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after another, and how many each word has."""
+        _, offsets, data = words.buffers()
+        ends = np.frombuffer(offsets, np.int64)[1:len(words) + 1]
+        spelled = np.insert(self._letters[np.frombuffer(data, np.uint8)[:ends[-1]]], ends, ord(" ")).tobytes().decode("utf-16-le")
+        cuts = [0, *(ends + np.arange(1, len(ends) + 1))[GROUP_WORDS - 1:-1:GROUP_WORDS].tolist(), len(spelled)]
+        found = self._joiner.encode_batch_fast([spelled[a:b] for a, b in zip(cuts, cuts[1:])], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        last = np.searchsorted(np.cumsum(self._lengths[ids]), ends)
+        return ids, np.diff(last, prepend=-1)
 
-    def encode(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    return PieceMemory(encode, lambda text: encode([text])[0])
+@lru_cache(maxsize=2)
+def _encoder(tokenizer_json: bytes) -> LibraryEncoder:
+    return LibraryEncoder(tokenizer_json)
 
 
-def _shard(first: int, docs: list[int | None], ids: list[bytes]) -> dict:
-    values = np.frombuffer(b"".join(ids), "<u4")
+def _shard(first: int, docs: list[int | None], ids: list[np.ndarray]) -> dict:
+    values = np.concatenate(ids)
     matrix = WaveletMatrix.build(values)
-    ends = np.cumsum([len(i) // 4 for i in ids])
+    ends = np.cumsum(list(map(len, ids)))
     return {"first": first, "n_tokens": len(values), "doc_ids": np.array([d or 0 for d in docs], "<i8").tobytes(),
             "null_ids": np.array([d is None for d in docs]).tobytes(), "ends": ends.astype("<i8").tobytes(),
             "bits": matrix.bits, "zeros": matrix.zeros.tobytes(), "planes": matrix.planes.tobytes(), "ones": matrix.ones.tobytes()}
@@ -155,16 +261,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: bytes, shard_t
         .withColumn("part", F.spark_partition_id())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memory = _library_memory(tokenizer_json)
-        end = np.array([END_ID], "<u4").tobytes()
-        ids: list[bytes] = []
+        encoder = _encoder(tokenizer_json)
+        ids: list[np.ndarray] = []
         keys: list[int | None] = []
         part, shard, first, size = 0, 0, 0, 0
         for batch in batches:
-            for doc, part, encoded in zip(batch["doc_id"], batch["part"], memory.encode(batch["text"])):
+            for doc, part, encoded in zip(batch["doc_id"], batch["part"], encoder.encode(batch["text"])):
                 keys.append(None if pd.isna(doc) else int(doc))
-                ids.append(encoded + end)
-                size += len(ids[-1]) // 4
+                ids.append(encoded)
+                size += len(encoded)
                 if size >= shard_tokens:
                     yield pd.DataFrame([{"part": part, "shard": shard, **_shard(first, keys, ids)}])
                     ids, keys, shard, first, size = [], [], shard + 1, first + size, 0

@@ -7,7 +7,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from chatlake.llm.bpe import read_ranks, tokenizer_file
-from chatlake.llm.token_files import WaveletMatrix, open_shard, read_documents, write_token_files
+from chatlake.llm.token_files import LibraryEncoder, WaveletMatrix, open_shard, read_documents, write_token_files
 
 PATH = tokenizer_file("byte_bpe_50k.json", os.environ["TOKENIZER_DIR"])
 
@@ -24,6 +24,26 @@ def test_matrix_answers_like_an_array():
             assert m.locate(v, m.count(v, int(i))) == i and m.locate(v, n) == -1
 
 
+def test_texts_are_split_like_the_library_does():
+    # made-up texts of everything that the split pattern treats in its own way, and of characters new to Unicode
+    parts = ["'", "'s", "'re", "'ll", "'v", "e", "s", "t", " ", " ", "  ", "\n", "\t", "\0", "a", "Z", "é", "ж", "中", "\x1c", "\x85", "1", "²", "٣",
+             "!", ".", "’", "\u0301", "\u180e", "\u3000", "\U0001f600", "\U00031350", "<|endoftext|>"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5000)] + ["", None, "'", "'r", "'s"]
+    library = Tokenizer.from_file(PATH)
+    library.encode_special_tokens = True
+    for text, ids in zip(texts, LibraryEncoder(read_ranks(PATH)).encode(texts), strict=True):
+        assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids + [2], repr(text)
+
+
+def test_a_word_is_encoded_once_whatever_stands_behind_it(monkeypatch):
+    encoder, words = LibraryEncoder(read_ranks(PATH)), []
+    encode_words = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda some: words.extend(some.to_pylist()) or encode_words(some))
+    list(encoder.encode(["a tree, a tree. A tree!", "the tree\nand a tree's tree"]))
+    assert words.count(" tree") == 1 and len(words) == len(set(words))
+
+
 def test_files_hold_every_document_in_order(spark, scratch):
     rng = random.Random(7)
     texts = {i * 3: " ".join(rng.choices(["the", "été", "x9", "\n", "  ", "<|endoftext|>", "don't"], k=rng.randrange(60))) for i in range(400)}
