ingest_log_files: parse log lines once and reread only files with broken ones

Symptom: Every log line was read and parsed for the records, then all files were read and parsed again for the quarantine.
Evidence: The filter on the kind of record was pushed below the parsing, so the plan held eleven JSON parsing calls for the records and nine for the quarantine; on 0.04 GB the job read 3918330 rows.
Fix: Writing the records also notes which files hold broken lines. The quarantine reads only those files, and each line is parsed once on the way to the records.
Effect: at 1 GB of input CPU 1023 -> 741 s, shuffle 2.08 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 9.18 -> 5.06 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3705 -> 3367 s, shuffle 12.49 -> 12.49 GB, spill 0.00 -> 0.00 GB, read 55.01 -> 30.27 GB, longest task 27 -> 32 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 819 -> 789 s, shuffle 2.07 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 5.06 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.functions.calendar import utc_date_from_millis
@@ -83,11 +85,18 @@ def ingest_logs(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
 
     ``<out_dir>/records/kind=<kind>/`` holds one table per kind of record, and ``<out_dir>/quarantine/``
     the lines that are no record, with the file they stand in.
+
+    Writing the records also notes which files hold broken lines, and only those are read again. Their
+    names pass through Spark's driver, which holds the listing of all files anyway.
     """
     lines = read_log_lines(spark, path)
     parsed = parse_log_lines(lines)
-    write_snapshot(parsed.where(F.col("kind").isNotNull()).drop("line", "file_name"), f"{out_dir}/records", partition_by=["kind"])
-    write_snapshot(parsed.where(F.col("kind").isNull()).select("line", "file_name"), f"{out_dir}/quarantine")
+    is_broken = F.col("kind").isNull()
+    seen = Observation()
+    noted = parsed.observe(seen, F.to_json(F.collect_set(F.when(is_broken, F.col("file_name")))).alias("broken_files"))
+    write_snapshot(noted.where(~is_broken).drop("line", "file_name"), f"{out_dir}/records", partition_by=["kind"])
+    broken = parsed.where(F.col("file_name").isin(json.loads(seen.get["broken_files"]))).where(is_broken)
+    write_snapshot(broken.select("line", "file_name"), f"{out_dir}/quarantine")
     schema = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
     return spark.read.schema(schema).parquet(f"{out_dir}/records").select(*RECORD_TYPES)
 

@@ -5,6 +5,7 @@ import os
 
 from chatlake.operators.logs import build_log_records
 from chatlake.plans.logs import LOG_SOURCES, build_log_records as records_of, ingest_log_files, ingest_logs, write_log_files
+from chatlake.sources import write_snapshot
 from tests.rows import table
 
 # Made-up values that JSON has to escape.
@@ -45,6 +46,27 @@ def test_as_many_records_as_were_built(spark, data_root, scratch):
     assert got.where("kind is null or logged_at is null or level is null").count() == 0
 
 
+def test_lines_are_parsed_once_and_whole_files_not_read_again(spark, scratch, monkeypatch):
+    plans = {}
+
+    def noted(rows, path, **how):
+        plans[path.rsplit("/", 1)[-1]] = rows._jdf.queryExecution().executedPlan().toString()
+        write_snapshot(rows, path, **how)
+
+    monkeypatch.setattr("chatlake.plans.logs.write_snapshot", noted)
+    statements = [{"ts": dt.datetime(2026, 3, day, 8), "query": "SELECT 1", "params": []} for day in (5, 6)]
+    write_log_files(build_log_records(table(spark, "requests", []), table(spark, "db_statements", statements), table(spark, "failures", [])), f"{scratch}/logs")
+    assert ingest_logs(spark, f"{scratch}/logs", f"{scratch}/out").count() == 2
+    # one for the line, one for the query parameters inside it
+    assert plans["records"].count("from_json(") == 2
+    assert "FileScan" not in plans["quarantine"]
+    # a made-up line that was cut off, in a file whose name has to be escaped
+    with open(f"{scratch}/logs/channel=app/log_date=2026-03-05/cut off é.txt", "w") as f:
+        f.write('{"time":"10:00')
+    assert ingest_logs(spark, f"{scratch}/logs", f"{scratch}/out").count() == 2
+    assert [r.line for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == ['{"time":"10:00']
+
+
 def test_no_records(spark, scratch):
     write_log_files(build_log_records(*[table(spark, n, []) for n in LOG_SOURCES]), f"{scratch}/logs")
     assert ingest_logs(spark, f"{scratch}/logs", f"{scratch}/out").collect() == []
