@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.operators.joins import likely_matches
+
 # Type of record, the column that names the account, and the one that names the record.
 PERSONAL_TABLES = {"users": ("account", "id", "id"), "chat_members": ("membership", "user_id", "id"),
                    "messages": ("message", "sender_id", "id"), "user_changes": ("change", "user_id", "change_id")}
@@ -17,13 +19,15 @@ def personal_records(tables: dict[str, DataFrame], accounts: DataFrame) -> DataF
 
     ``record`` is a JSON object of the row's columns, without the password hash.
     """
-    asked = accounts.join(tables["users"].select(F.col("id").alias("user_id")), "user_id", "left_semi").distinct()
+    stored = tables["users"].select(F.col("id").alias("user_id"))
+    asked = accounts.join(likely_matches(stored, "user_id", accounts), "user_id", "left_semi").distinct()
     parts = None
     for name, (kind, owner, key) in PERSONAL_TABLES.items():
-        rows = tables[name].withColumn("_owner", F.col(owner)).join(asked.withColumnRenamed("user_id", "_owner"), "_owner", "left_semi")
-        columns = [c for c in tables[name].columns if c not in NEVER_EXPORTED]
         # rows are told apart by all columns, also by those that stay inside
-        own = rows.distinct().select(F.col("_owner").alias("user_id"), F.lit(kind).alias("record_type"),
-                                     F.col(key).cast("string").alias("record_id"), F.to_json(F.struct(*columns), _JSON).alias("record"))
+        rows = likely_matches(tables[name].withColumn("_owner", F.col(owner)), "_owner", accounts).distinct() \
+            .join(asked.withColumnRenamed("user_id", "_owner"), "_owner", "left_semi")
+        columns = [c for c in tables[name].columns if c not in NEVER_EXPORTED]
+        own = rows.select(F.col("_owner").alias("user_id"), F.lit(kind).alias("record_type"),
+                          F.col(key).cast("string").alias("record_id"), F.to_json(F.struct(*columns), _JSON).alias("record"))
         parts = own if parts is None else parts.unionByName(own)
     return parts

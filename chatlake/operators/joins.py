@@ -8,6 +8,8 @@
   would put all of them in one task of a shuffle join. ``lookup_join`` joins the most
   frequent keys map-side against a broadcast of their lookup rows, whose size is bounded
   by the number of hot keys taken.
+* A semi join that keeps few rows of a large table would still shuffle the whole table once
+  its keys are too many to broadcast. ``likely_matches`` drops nearly all other rows first.
 """
 
 from __future__ import annotations
@@ -17,6 +19,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Buckets that keys are hashed into; a broadcast list of them takes some tens of MB at most.
+KEY_BUCKETS = 1 << 20
+
+
+def likely_matches(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is in ``keys`` (one column), and some others, found without a shuffle.
+
+    The keys' hash buckets are broadcast, so their number has a bound however many keys there are.
+    A row without a match passes when a key shares its bucket; an exact join has to follow.
+    """
+    bucket = lambda name: F.pmod(F.xxhash64(name), F.lit(KEY_BUCKETS))
+    taken = keys.select(bucket(keys.columns[0]).alias("_bucket")).distinct()
+    return rows.join(F.broadcast(taken), bucket(column) == F.col("_bucket"), "left_semi")
+
 
 def left_join_nullable(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_keys: int = 0) -> DataFrame:
     """``left.join(right, keys, "left")`` without sending NULL-keyed rows through the shuffle.

@@ -25,6 +25,28 @@ def test_every_record_of_the_asked_accounts_is_exported(spark, data_root, scratc
     assert all(isinstance(json.loads(r.record), dict) for r in rows)
 
 
+def test_odd_rows_and_accounts_too_many_to_broadcast(spark):
+    message = {"id": uid(9), "sender_id": uid(1), "content": "hi"}
+    tables = {"users": table(spark, "users", [{"id": uid(1)}, {"id": uid(1)}, {"id": uid(1), "password": "made up"}, {"id": None}, {"id": uid(2)}]),
+              "chat_members": table(spark, "chat_members", [{"id": None, "user_id": uid(1)}, {"id": uid(5), "user_id": None}]),
+              "messages": table(spark, "messages", [message, message, message | {"content": None}, message | {"sender_id": None}, message | {"sender_id": uid(2)}]),
+              "user_changes": table(spark, "user_changes", [{"change_id": 1, "user_id": uid(1)}, {"change_id": 2, "user_id": uid(3)}])}
+    accounts = spark.createDataFrame([(uid(1),), (uid(1),), (uid(3),), (None,)], "user_id string")
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "-1")
+    try:
+        records = personal_records(tables, accounts)
+        plan = records._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.user_id, r.record_type, str(r.record_id)) for r in records.collect())
+    finally:
+        spark.conf.set(size, before)
+    # two accounts that differ only in the password are two records
+    assert got == sorted([(uid(1), "account", uid(1))] * 2 + [(uid(1), "membership", "None"), (uid(1), "change", "1")] + [(uid(1), "message", uid(9))] * 2)
+    # the rows of each table are filtered where they are read, before any of them is shuffled
+    assert plan.count("BroadcastHashJoin") >= len(tables)
+
+
 def test_a_rerun_replaces_the_archives(spark, scratch):
     at = T0.replace(microsecond=123456)
     text = 'made up "text"\n\\ 🙂'
