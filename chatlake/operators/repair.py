@@ -21,8 +21,12 @@ KEPT, INVALID, ORPHAN, DUPLICATE, MERGED = "kept", "invalid", "orphan", "duplica
 
 
 def _split_valid(rows: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Distinct rows that keep all column rules, and the others with their fate."""
-    checked = rows.distinct().withColumn("_valid", F.size(violation_array(V4_SPECS[table])) == 0)
+    """Distinct rows that keep all column rules, and the others with their fate.
+
+    The verdict is an aggregate, so both parts come from one scan and shuffle of the table; a filter on
+    a plain column would be pushed down and give each part a scan of its own.
+    """
+    checked = rows.groupBy(*rows.columns).agg(F.bool_and(F.size(violation_array(V4_SPECS[table])) == 0).alias("_valid"))
     return checked.where("_valid").drop("_valid"), checked.where(~F.col("_valid")).drop("_valid").withColumn("fate", F.lit(INVALID))
 
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from chatlake.operators.integrity import check_columns, find_duplicate_keys, find_orphans
+from chatlake.operators.repair import repair_users
 from chatlake.plans.repair import repair_chat_snapshot, repair_tables
 from chatlake.schemas import V4_FOREIGN_KEYS, V4_SPECS, V4_UNIQUE_KEYS
 from chatlake.sources import read_tables
@@ -52,3 +53,14 @@ def test_references_follow_merged_accounts(spark, scratch):
     # both memberships are the earlier account's now; the newer one points to a message that isn't kept
     assert [r[:4] for r in read("tables/chat_members")] == [(uid(31), uid(10), uid(1), None)]
     assert [(r[0], r[2]) for r in read("tables/messages")] == [(uid(20), uid(1))]
+
+
+def test_odd_rows_are_checked_in_the_scan_that_finds_repeats(spark, scratch):
+    account = {"id": uid(1), "name": "n", "email": "a@x.io", "password": "made up", "created_at": T0, "updated_at": T0}
+    rows = [account, account, account | {"email": None}, account | {"email": None}, account | {"id": None, "email": None}, dict.fromkeys(account)]
+    table(spark, "users", rows).write.parquet(f"{scratch}/users")
+    repaired = repair_users(spark.read.schema(V4_SPECS["users"].schema).parquet(f"{scratch}/users"))
+    got = sorted((r.fate, str(r.id), str(r.keeper)) for r in repaired.collect())
+    assert got == [("invalid", uid(1), "None")] + [("invalid", "None", "None")] * 2 + [("kept", uid(1), uid(1))]
+    # valid and invalid rows come out of the same shuffle
+    assert "ReusedExchange" in repaired._jdf.queryExecution().executedPlan().toString()
