@@ -17,7 +17,7 @@ from chatlake.operators.integrity import violation_array
 from chatlake.operators.joins import left_join_nullable
 from chatlake.schemas import V4_SPECS
 
-KEPT, INVALID, ORPHAN, DUPLICATE, MERGED = "kept", "invalid", "orphan", "duplicate", "merged"
+FATES = KEPT, INVALID, ORPHAN, DUPLICATE, MERGED = "kept", "invalid", "orphan", "duplicate", "merged"
 
 
 def _split_valid(rows: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.operators import repair as rp
@@ -23,26 +23,28 @@ def repair_tables(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     the accounts that went into an earlier one to ``merged_accounts``. A rerun replaces all of them.
     """
     spark = tables["users"].sparkSession
+    counts = []
 
     def decide(name: str, rows: DataFrame) -> DataFrame:
-        write_snapshot(rows, f"{out_dir}/decided/{name}")
+        # counted while they are written, so that they aren't read again for it
+        seen = Observation()
+        counted = rows.observe(seen, *[F.count_if(F.col("fate") == fate).alias(fate) for fate in rp.FATES])
+        write_snapshot(counted, f"{out_dir}/decided/{name}")
+        counts.extend((name, fate, n) for fate, n in seen.get.items() if n > 0)
         return spark.read.parquet(f"{out_dir}/decided/{name}")
 
     users = decide("users", rp.repair_users(tables["users"]))
     chats = decide("chats", rp.repair_chats(tables["chats"]))
     messages = decide("messages", rp.repair_messages(tables["messages"], users, chats))
     members = decide("chat_members", rp.repair_members(tables["chat_members"], users, chats, messages))
-    counts = None
     for name, rows in {"users": users, "chats": chats, "messages": messages, "chat_members": members}.items():
         columns = [f.name for f in V4_SPECS[name].schema.fields]
         write_snapshot(rows.where(F.col("fate") == rp.KEPT).select(*columns), f"{out_dir}/tables/{name}")
         stored = [F.col(STORED.get(name, {}).get(c, c)).alias(c) for c in columns]
         write_snapshot(rows.where(F.col("fate") != rp.KEPT).select(*stored, "fate"), f"{out_dir}/removed/{name}")
-        own = rows.groupBy("fate").agg(F.count("*").alias("n")).select(F.lit(name).alias("table_name"), "fate", "n")
-        counts = own if counts is None else counts.unionByName(own)
     merged = users.where(F.col("fate") == rp.MERGED).select(F.col("id").alias("user_id"), F.col("keeper").alias("merged_into"))
     write_snapshot(merged, f"{out_dir}/merged_accounts")
-    return counts
+    return spark.createDataFrame(counts, "table_name string, fate string, n bigint")
 
 
 def repair_chat_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -64,3 +64,12 @@ def test_odd_rows_are_checked_in_the_scan_that_finds_repeats(spark, scratch):
     assert got == [("invalid", uid(1), "None")] + [("invalid", "None", "None")] * 2 + [("kept", uid(1), uid(1))]
     # valid and invalid rows come out of the same shuffle
     assert "ReusedExchange" in repaired._jdf.queryExecution().executedPlan().toString()
+
+
+def test_counts_need_no_further_read_and_empty_tables_have_none(spark, scratch):
+    tables = {n: table(spark, n, []) for n in V4_SPECS}
+    assert repair_tables(tables, f"{scratch}/empty").collect() == []
+    tables["chats"] = table(spark, "chats", [dict.fromkeys(["id", "type"])] * 2)
+    counts = repair_tables(tables, f"{scratch}/one")
+    assert [tuple(r) for r in counts.collect()] == [("chats", "invalid", 1)]
+    assert "FileScan" not in counts._jdf.queryExecution().executedPlan().toString()
